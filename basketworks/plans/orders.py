@@ -313,3 +313,43 @@ FROM basket_lines l WHERE regexp_full_match(product_id, '[0-9]+')
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Any ``n`` rows of the raw orders table, as stored."""
     return read_table(spark, data_dir, "baskets").limit(n)
+
+
+def top_products(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """Best-selling products by valid lines, with all products tied at the cut kept."""
+    from basketworks.operators.topk import top_k_with_ties
+    return top_k_with_ties(product_sales(spark, data_dir), "prod_cnt", k, "sales_rank")
+
+
+TOP_PRODUCTS_SQL = f"""WITH {VALID_LINES_SQL},
+c AS (SELECT product_id, count(*) AS prod_cnt FROM vl GROUP BY product_id),
+r AS (SELECT product_id, prod_cnt,
+             CAST(rank() OVER (ORDER BY prod_cnt DESC) AS INTEGER) AS sales_rank FROM c)
+SELECT * FROM r WHERE sales_rank <= 100"""
+
+
+def approx_user_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct products per user, from fixed-size sketches instead of product sets."""
+    from basketworks.operators.sketches import approx_distinct_per_key
+    joined = cleaned_tables(spark, data_dir)[2]
+    return approx_distinct_per_key(joined, "user_id", "product_id", "prod_uni_size_est", rsd=0.01)
+
+
+def approx_product_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buyers per product."""
+    from basketworks.operators.sketches import approx_distinct_per_key
+    joined = cleaned_tables(spark, data_dir)[2]
+    return approx_distinct_per_key(joined, "product_id", "user_id", "buyers_est", rsd=0.01)
+
+
+def approx_basket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of lines per order."""
+    from basketworks.operators.sketches import approx_quantiles
+    sizes = order_basket_size(spark, data_dir)
+    return approx_quantiles(sizes, "basket_size", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products on at least about 0.075% of valid lines, with their line counts."""
+    from basketworks.operators.sketches import heavy_hitters
+    return heavy_hitters(clean_basket_lines(spark, data_dir).select("product_id"), "product_id")
