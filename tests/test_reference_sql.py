@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketworks.plans import books, orders, text
+from basketworks.plans import books, news, orders, text
 from tests.compare import assert_same
 from tests.conftest import sf_dir
 
@@ -38,6 +38,7 @@ CASES = [
     (text.word_file_frequency, text.WORD_FILE_FREQUENCY_SQL),
     (text.top_words, text.TOP_WORDS_SQL),
     (books.longest_edition_per_title, books.LONGEST_EDITION_PER_TITLE_SQL),
+    (news.clean_lexicon, news.CLEAN_LEXICON_SQL),
 ]
 
 
