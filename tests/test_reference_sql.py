@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketworks.plans import books, news, orders, text
+from basketworks.plans import books, jobs, news, orders, text
 from tests.compare import assert_same
 from tests.conftest import sf_dir
 
@@ -39,6 +39,10 @@ CASES = [
     (text.top_words, text.TOP_WORDS_SQL),
     (books.longest_edition_per_title, books.LONGEST_EDITION_PER_TITLE_SQL),
     (news.clean_lexicon, news.CLEAN_LEXICON_SQL),
+    (jobs.feature_transform_job, jobs.FEATURE_TRANSFORM_JOB_SQL),
+    (jobs.unfiltered_feature_job, jobs.UNFILTERED_FEATURE_JOB_SQL),
+    (jobs.last_order_check_job, jobs.LAST_ORDER_CHECK_JOB_SQL),
+    (jobs.pair_feature_matrix, jobs.PAIR_FEATURE_MATRIX_SQL),
 ]
 
 
