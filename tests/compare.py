@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import numpy as np
@@ -21,6 +22,8 @@ def _norm(v):
         return int(v)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(sorted((_norm(x) for x in v), key=repr))
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
     return v
