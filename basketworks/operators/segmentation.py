@@ -72,7 +72,8 @@ class Lexicon:
         self.words = broadcast_if_small(words, max_broadcast_rows)
 
 
-def _block_tokens(block: Column, costs: Column, n: Column, max_len: int, unknown: int) -> Column:
+def _block_tokens(block: Column, costs: Column, n: Column, max_len: int, unknown: int,
+                  index_mode: bool = True) -> Column:
     """The index-mode tokens of one Han block as (start, length) structs, in order."""
     L = max_len
 
@@ -118,16 +119,17 @@ def _block_tokens(block: Column, costs: Column, n: Column, max_len: int, unknown
                       F.transform(found, lambda p: F.struct(p.alias("s"), F.lit(size).alias("l")))
                       ).otherwise(empty)
 
-    spans = F.flatten(F.transform(pieces, lambda pc: F.concat(
+    spans = pieces if not index_mode else F.flatten(F.transform(pieces, lambda pc: F.concat(
         sub_words(pc, 2), sub_words(pc, 3), F.array(F.struct(pc["s"].alias("s"), pc["l"].alias("l"))))))
     return F.transform(spans, lambda t: F.substring(block, t["s"] + 1, t["l"]))
 
 
 def segment_tokens(df: DataFrame, column: str, key: str, lexicon: Lexicon,
-                   num_partitions: int | None = None) -> DataFrame:
+                   num_partitions: int | None = None, index_mode: bool = True) -> DataFrame:
     """``df`` with a ``tokens`` array: every index-mode token of ``column``, single characters
     included, in order. ``key`` must be unique and non-NULL. NULL text gives NULL tokens; text
-    without blocks gives an empty array.
+    without blocks gives an empty array. Without ``index_mode`` only the pieces of the best path
+    are returned, with no nested sub-words.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -148,7 +150,8 @@ def segment_tokens(df: DataFrame, column: str, key: str, lexicon: Lexicon,
     per_block = (matched.groupBy(key, "_b", "_block")
                  .agg(F.array_sort(F.collect_list(F.struct("_k", "_cost"))).alias("_edges")))
     costs = F.transform("_edges", lambda e: e["_cost"])
-    han_tokens = _block_tokens(F.col("_block"), costs, F.length("_block"), L, lexicon.unknown_cost)
+    han_tokens = _block_tokens(F.col("_block"), costs, F.length("_block"), L, lexicon.unknown_cost,
+                               index_mode)
     per_block = per_block.select(key, "_b", F.when(F.col("_block").rlike(r"\A\p{IsHan}"), han_tokens)
                                  .otherwise(F.array("_block")).alias("_toks"))
     per_row = (per_block.groupBy(key)
@@ -180,3 +183,62 @@ def segment_text(df: DataFrame, column: str, lexicon: DataFrame | Lexicon, key:
     toks = segment_tokens(src, column, key, lex, num_partitions)
     result = toks.withColumn(out, seg_text(F.col("tokens"))).drop("tokens")
     return result.drop("_row_id") if key == "_row_id" else result
+
+
+def _path_word_counts(texts: DataFrame, column: str, key: str, lexicon: Lexicon,
+                      words: DataFrame) -> DataFrame:
+    """How often each lexicon word is a piece of the best paths over ``texts``: ``word, cnt``."""
+    toks = segment_tokens(texts.select(key, column), column, key, lexicon, index_mode=False)
+    pieces = toks.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    return pieces.join(words.select("word"), "word", "left_semi")
+
+
+def reestimate_lexicon(texts: DataFrame, column: str, key: str, lexicon: DataFrame, folder: str,
+                       max_rounds: int = 10, prior_weight: float = 1.0) -> DataFrame:
+    """Refines lexicon frequencies from a corpus by segmenting and recounting until they settle.
+
+    Each round segments every text with the current frequencies (best path, no nested
+    sub-words) and counts how often each lexicon word is a chosen piece. The next frequency of a
+    word is its original frequency plus its count scaled to the original total, times
+    ``prior_weight``, rounded half up: the original lexicon acts as a prior, so words the corpus
+    never uses keep their frequency. Rounds stop when a round chooses the same pieces as the one
+    before (the frequencies are then a fixed point) or after ``max_rounds``.
+
+    Each round's lexicon and counts are written under ``folder`` and read back, so a round's plan
+    starts from files and lineage does not grow with the rounds. Returns ``word, freq,
+    total_freq`` (usable as a cleaned lexicon), ``corpus_cnt`` (the word's count in the last
+    round) and ``rounds`` (how many rounds ran).
+    """
+    spark = texts.sparkSession
+    base_path = f"{folder}/round=0/lexicon"
+    clean_lexicon(lexicon).write.mode("overwrite").parquet(base_path)
+    base = spark.read.parquet(base_path)
+    first = base.select("total_freq").limit(1).collect()
+    base_total = float(first[0][0]) if first else 0.0
+    current, prev_counts, rounds = base, None, 0
+    for r in range(1, max_rounds + 1):
+        rounds = r
+        counts_path = f"{folder}/round={r}/counts"
+        _path_word_counts(texts, column, key, Lexicon(current, cleaned=True), base).write.mode(
+            "overwrite").parquet(counts_path)
+        counts = spark.read.parquet(counts_path)
+        pieces = counts.agg(F.sum("cnt")).first()[0] or 0
+        scaled = F.floor(F.lit(prior_weight) * F.col("cnt").cast("double") * F.lit(base_total)
+                         / F.lit(float(max(pieces, 1))) + F.lit(0.5)).cast("bigint")
+        freq = (base.join(counts, "word", "left")
+                .select("word", (F.col("freq") + F.coalesce(scaled, F.lit(0).cast("bigint"))).alias("freq"),
+                        F.coalesce("cnt", F.lit(0).cast("bigint")).alias("corpus_cnt")))
+        total = freq.agg(F.sum("freq")).first()[0] or 0
+        lex_path = f"{folder}/round={r}/lexicon"
+        freq.withColumn("total_freq", F.lit(total).cast("bigint")).write.mode("overwrite").parquet(lex_path)
+        current = spark.read.parquet(lex_path)
+        if prev_counts is not None and _same_counts(prev_counts, counts):
+            break
+        prev_counts = counts
+    return current.select("word", "freq", "total_freq", "corpus_cnt", F.lit(rounds).alias("rounds"))
+
+
+def _same_counts(a: DataFrame, b: DataFrame) -> bool:
+    """True when two ``word, cnt`` tables hold the same rows."""
+    diff = a.join(b.withColumnRenamed("cnt", "_b"), "word", "full_outer")
+    return diff.where(~F.col("cnt").eqNullSafe(F.col("_b"))).limit(1).count() == 0

@@ -70,6 +70,18 @@ def channel_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("cnt")))
 
 
+def lexicon_reestimation(spark: SparkSession, data_dir: str, max_rounds: int = 10,
+                         table: str = "news_lexicon") -> DataFrame:
+    """The dictionary with frequencies re-estimated from the news sentences, saved as a table.
+
+    Columns: ``word, freq, total_freq, corpus_cnt, rounds``; see ``reestimate_lexicon``.
+    """
+    folder = run_folder(spark, "lexicon_reestimation")
+    refined = segmentation.reestimate_lexicon(news(spark, data_dir), "sentence", "news_id",
+                                              read_table(spark, data_dir, "lexicon"), folder, max_rounds)
+    return table_overwrite(refined, table, f"{folder}/{table}")
+
+
 def channel_top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent words of each channel with their rank, ties at the cut kept."""
     counts = channel_word_counts(spark, data_dir)
