@@ -72,43 +72,73 @@ class Lexicon:
         self.words = broadcast_if_small(words, max_broadcast_rows)
 
 
+def _let(value: Column, body) -> Column:
+    """``body(v)`` where ``v`` is ``value`` computed once per row.
+
+    Spark evaluates an expression again wherever a lambda refers to it, at every step of a fold;
+    passing the value in as a lambda variable makes those references cheap reads.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def _block_tokens(block: Column, costs: Column, n: Column, max_len: int, unknown: int,
                   index_mode: bool = True) -> Column:
-    """The index-mode tokens of one Han block as (start, length) structs, in order."""
+    """The tokens of one Han block, in order: index-mode tokens, or the best path's pieces."""
+    return _let(costs, lambda cs: _let(n, lambda nn: _block_pieces(block, cs, nn, max_len, unknown, index_mode)))
+
+
+def _block_pieces(block: Column, costs: Column, n: Column, max_len: int, unknown: int,
+                  index_mode: bool) -> Column:
     L = max_len
 
-    def cost_at(start, length):
-        c = F.get(costs, start * L + length - 1)
-        return F.coalesce(c, F.lit(unknown).cast("bigint")) if isinstance(length, int) and length == 1 else c
+    # Positions are folded in chunks of about sqrt(n): a fold step appends to a short chunk array
+    # and each finished chunk is appended to the whole once, so a block of n characters costs
+    # O(n * sqrt(n)) array copies instead of the O(n^2) of appending one entry at a time.
+    C = F.greatest(F.lit(8), F.ceil(F.sqrt(n)).cast("int"))
+    chunks = F.sequence(F.lit(0), F.ceil(n / C).cast("int") - 1)
+    entry_type = "array<struct<c:bigint,l:int>>"
 
     # dp[j] is the best (cost c, first-piece length l) for the suffix starting at n - j.
-    def step(acc, i):
-        def pick(best, length):
-            piece = F.get(costs, i * L + length - 1)
-            piece = F.when(length == 1, F.coalesce(piece, F.lit(unknown).cast("bigint"))).otherwise(piece)
-            total = piece + F.get(acc, n - i - length)["c"]
-            better = best["c"].isNull() | (total <= best["c"])
-            return F.when(piece.isNotNull() & better,
-                          F.struct(total.alias("c"), length.alias("l"))).otherwise(best)
-        start = F.struct(F.lit(None).cast("bigint").alias("c"), F.lit(0).alias("l"))
-        lens = F.sequence(F.lit(1), F.least(F.lit(L), n - i))
-        return F.concat(acc, F.array(F.aggregate(lens, start, pick)))
+    def dp_chunk(acc, c):
+        def step(part, i):
+            def at(m):
+                return F.when(m < F.size(acc), F.get(acc, m)).otherwise(F.get(part, m - F.size(acc)))
+
+            def pick(best, length):
+                piece = F.get(costs, i * L + length - 1)
+                piece = F.when(length == 1, F.coalesce(piece, F.lit(unknown).cast("bigint"))).otherwise(piece)
+                total = piece + at(n - i - length)["c"]
+                better = best["c"].isNull() | (total <= best["c"])
+                return F.when(piece.isNotNull() & better,
+                              F.struct(total.alias("c"), length.alias("l"))).otherwise(best)
+            start = F.struct(F.lit(None).cast("bigint").alias("c"), F.lit(0).alias("l"))
+            lens = F.sequence(F.lit(1), F.least(F.lit(L), n - i))
+            return F.concat(part, F.array(F.aggregate(lens, start, pick)))
+        positions = F.sequence(n - 1 - c * C, F.greatest(F.lit(0), n - (c + 1) * C), F.lit(-1))
+        return F.concat(acc, F.aggregate(positions, F.array().cast(entry_type), step))
 
     init = F.array(F.struct(F.lit(0).cast("bigint").alias("c"), F.lit(0).alias("l")))
-    positions = F.sequence(n - 1, F.lit(0), F.lit(-1))
-    dp = F.aggregate(positions, init, step)
-
-    # Walk the chosen pieces left to right.
-    def walk(state, i):
-        length = F.get(dp, n - i)["l"]
-        return F.when(i == state["nxt"],
-                      F.struct((i + length).alias("nxt"),
-                               F.concat(state["pieces"],
-                                        F.array(F.struct(i.alias("s"), length.alias("l"))))
-                               .alias("pieces"))).otherwise(state)
+    dp = F.aggregate(chunks, init, dp_chunk)
+
+    return _let(dp, lambda best: _chosen_tokens(block, costs, n, best, C, chunks, L, index_mode))
+
+
+def _chosen_tokens(block: Column, costs: Column, n: Column, dp: Column, C: Column, chunks: Column,
+                   L: int, index_mode: bool) -> Column:
+    # Walk the chosen pieces left to right, in the same chunks as the costs.
     empty = F.array().cast("array<struct<s:int,l:int>>")
-    pieces = F.aggregate(F.sequence(F.lit(0), n - 1),
-                         F.struct(F.lit(0).alias("nxt"), empty.alias("pieces")), walk)["pieces"]
+
+    def walk_chunk(state, c):
+        def walk(st, i):
+            length = F.get(dp, n - i)["l"]
+            return F.when(i == st["nxt"],
+                          F.struct((i + length).alias("nxt"),
+                                   F.concat(st["part"], F.array(F.struct(i.alias("s"), length.alias("l"))))
+                                   .alias("part"))).otherwise(st)
+        positions = F.sequence(c * C, F.least(n - 1, (c + 1) * C - 1))
+        done = F.aggregate(positions, F.struct(state["nxt"].alias("nxt"), empty.alias("part")), walk)
+        return F.struct(done["nxt"].alias("nxt"), F.concat(state["pieces"], done["part"]).alias("pieces"))
+    pieces = F.aggregate(chunks, F.struct(F.lit(0).alias("nxt"), empty.alias("pieces")), walk_chunk)["pieces"]
 
     def sub_words(pc, size):
         if L < size:
