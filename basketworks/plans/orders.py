@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketworks.operators import cleaning, features
-from basketworks.sources.tables import read_table
+from basketworks.session import run_folder
+from basketworks.sources.tables import read_table, table_overwrite
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -297,6 +298,13 @@ def reject_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.rejected_rows(*raw_tables(spark, data_dir))
 
 
+def reject_report(spark: SparkSession, data_dir: str, table: str = "rejected_rows",
+                  table_dir: str | None = None) -> DataFrame:
+    """Writes the rejected raw rows, with their reason, to a quarantine table and reads it back."""
+    path = f"{(table_dir or run_folder(spark, 'reject_report')).rstrip('/')}/{table}"
+    return table_overwrite(reject_rows(spark, data_dir), table, path)
+
+
 REJECT_REPORT_SQL = """
 WITH vids AS (SELECT order_id FROM baskets WHERE regexp_full_match(order_number, '[0-9]+'))
 SELECT 'baskets' AS source, order_id, 'bad_order_number' AS reason, order_number AS bad_value

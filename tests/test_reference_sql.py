@@ -32,6 +32,7 @@ CASES = [
     (orders.user_last_basket, orders.USER_LAST_BASKET_SQL),
     (orders.user_feature_table, orders.USER_FEATURE_TABLE_SQL),
     (orders.reject_rows, orders.REJECT_REPORT_SQL),
+    (orders.reject_report, orders.REJECT_REPORT_SQL),
     (orders.top_products, orders.TOP_PRODUCTS_SQL),
     (text.word_count, text.WORD_COUNT_SQL),
     (text.corpus_tokens, text.CORPUS_TOKENS_SQL),
