@@ -47,6 +47,11 @@ def signed_digits_to_int(c: str | Column) -> Column:
     return F.when(c.rlike(SIGNED_DIGITS), c.try_cast("int"))
 
 
+def lenient_int(c: str | Column) -> Column:
+    """A text as an int the lenient way: '15' and '15.0' give 15, '-3' gives -3, other text NULL."""
+    return F.regexp_extract(as_column(c), r"\A([+-]?[0-9]+)(\.[0-9]*)?\z", 1).try_cast("int")
+
+
 def day_gap(c: str | Column) -> Column:
     """Days since the prior order: '' gives 0, '7.0' gives 7, NULL and other text give NULL."""
     c = as_column(c)

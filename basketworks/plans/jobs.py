@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketworks.functions.columns import (composite_key, day_gap, numeric_id, signed_digits_to_int,
-                                           strip_white_space)
+from basketworks.functions.columns import (composite_key, day_gap, lenient_int, numeric_id,
+                                           signed_digits_to_int, strip_white_space)
 from basketworks.operators import cleaning, features
 from basketworks.plans.orders import (JOINED_SQL, VALID_LINES_SQL, USER_AVG_BASKET_SIZE_SQL, USER_ORDER_FEATURES_SQL,
                                       USER_PRODUCT_SET_SQL, cleaned_tables, raw_tables)
@@ -68,11 +68,6 @@ def _raw_join(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
     return baskets, lines, baskets.join(lines, "order_id", "inner")
 
 
-def _lenient_int(c: str) -> F.Column:
-    # '15' and '15.0' give 15; anything else NULL, as the lenient string-to-int cast did.
-    return F.regexp_extract(F.col(c), r"\A([+-]?[0-9]+)(\.[0-9]*)?\z", 1).try_cast("int")
-
-
 def unfiltered_feature_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per user of the raw join: distinct products as ',' text, line and distinct counts.
 
@@ -81,7 +76,7 @@ def unfiltered_feature_job(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     baskets, lines, joined = _raw_join(spark, data_dir)
     folder = out_dir or run_folder(spark, "unfiltered_job")
-    typed_lines = lines.select("order_id", "product_id", _lenient_int("reordered").alias("reordered"))
+    typed_lines = lines.select("order_id", "product_id", lenient_int("reordered").alias("reordered"))
     _write(features.product_reorder_features(typed_lines), f"{folder}/product_features")
     typed_orders = baskets.select("order_id", "user_id", day_gap("days_since_prior_order").alias("dspo"))
     _write(features.user_order_features(typed_orders), f"{folder}/user_gap_features")
