@@ -23,7 +23,7 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     else:
         linked = joined.select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
             least.select(F.col("u").alias("a"), F.col("m").alias("b")))
-    return linked.where("a != b").distinct()
+    return linked.where("a != b")
 
 
 def connected_components(edges: DataFrame, folder: str) -> DataFrame:
@@ -40,6 +40,6 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
         if size == mark or size[0] == 0:
             break
         mark, number = size, number + 1
-        current = saved(_star(_star(current, large=True), large=False), f"{folder}/edges-{number}")
+        current = saved(_star(_star(current, large=True), large=False).distinct(), f"{folder}/edges-{number}")
     roots = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
