@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import functools
 import os
+import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -35,7 +36,13 @@ from basketworks.sources.tables import read_table
 
 UNIT = 8  # tokens per length class
 END_ID = 1
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
+# The vocabulary writes a byte as the Latin-1 character of its number if that is visible, and the other
+# bytes, in order, as the characters from 256 on.
+HIDDEN_BYTES = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_NAMES = {b: 256 + n for n, b in enumerate(HIDDEN_BYTES)}
+# Capitals whose lower case depends on their place or is two characters.
+SPECIAL_CASE = {"\u03a3", "\u0130"}
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part int, class int, "
           "place long, token_ids binary")
@@ -50,7 +57,7 @@ class WordTokenizer(dict):
 
     The vocabulary ignores case and never merges across spaces, so the ids of a text are those of
     its words in turn, and a frequent word is tokenised once: the dictionary holds the ids of the
-    words met so far and is emptied when it is full.
+    words met lately. When it is full, it starts anew and takes words that return from the full one.
     """
 
     def __init__(self, path: str):
@@ -60,20 +67,31 @@ class WordTokenizer(dict):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.before: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
+            self.before = dict(self)
             self.clear()
-        if word.isalpha():
-            # Plain letters need no normalising or splitting first.
-            ids = array("I", [token.id for token in self.model.tokenize(word.decode())]).tobytes()
-        elif word[-1:] in (b".", b",") and word[:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
+        ids = self.before.get(word)
+        if ids is None:
+            ids = self[word] = self._tokenised(word)
         else:
-            ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
-        self[word] = ids
+            self[word] = ids
         return ids
 
+    def _tokenised(self, word: bytes) -> bytes:
+        text = word.decode()
+        # Letters alone are one piece to the vocabulary and need no splitting first.
+        letters = text if word.isalpha() else ""
+        if not letters and text.isalpha() and unicodedata.is_normalized("NFC", text) and not set(text) & SPECIAL_CASE:
+            letters = text.lower().encode().decode("latin-1").translate(BYTE_NAMES)
+        if letters:
+            return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+        if text[-1:] in (".", ",") and text[:-1].isalpha():
+            return self[word[:-1]] + self[word[-1:]]
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def ids(self, text: str) -> bytes:
         plain = text.encode("utf-8", "replace").translate(LOWER).replace(b"\n", b" ")
         return b"".join(map(self.__getitem__, plain.split(b" ")))
