@@ -164,7 +164,8 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.95, support: int =
     terms = (near.join(revealing_terms(scan, disclosure, support), ["entity", "term"])
              .groupBy(F.col(ROW).alias("_in")).agg(F.collect_set(span).alias("terms")))
     full = rows.join(terms, F.col(ROW) == F.col("_in"), "left")
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+    kinds = F.col("spans.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}")
               for k, name in enumerate(KINDS)]
     everything = F.concat("spans", F.coalesce("terms", F.array().cast("array<struct<kind:int,start:int,end:int>>")))
     return full.select("doc_id", *counts, F.sha2(joined_spans(F.col("spans")), 256).alias("base_sha256"),
