@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketworks.llm.common import SPACES, text_of
+from basketworks.llm.common import SPACES, saved, text_of
 from basketworks.sources.tables import read_table
 
 SPACE_RUN = r"[\x20\x09-\x0D]+"
@@ -91,6 +91,14 @@ def rule_ledger(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     return ledger.withColumn("fail_bits", bits)
 
 
+def stored_ledger(docs: DataFrame, path: str) -> DataFrame:
+    """The ledger of ``docs``, written to ``path``: what policies and ablations should read.
+
+    A filter on an unwritten ledger would evaluate the rules again for each use of their bits.
+    """
+    return saved(rule_ledger(docs), path)
+
+
 def passes(policy: str) -> Column:
     """Whether a ledger row passes a policy."""
     return F.col("fail_bits").bitwiseAND(F.lit(policy_mask(POLICIES[policy]))) == 0
