@@ -78,7 +78,11 @@ def user_avg_basket_size(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
     Lines are counted per order before the join, so the join carries one row per order.
     """
-    sizes = order_basket_size(lines)
+    return avg_basket_size(orders, order_basket_size(lines))
+
+
+def avg_basket_size(orders: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Mean lines per order per user, from the basket sizes of the orders."""
     return (orders.select("order_id", "user_id").join(sizes, "order_id", "inner")
             .groupBy("user_id").agg(F.avg("basket_size").alias("u_avg_ord_prods")))
 
@@ -140,6 +144,13 @@ def user_product_share(joined: DataFrame) -> DataFrame:
                         safe_ratio("_lines", total).alias("prod_rate"))
 
 
+def with_user_share(pairs: DataFrame) -> DataFrame:
+    """Cross features with the user's number of lines, ``prod_total_size``, and the pair's share of them."""
+    total = F.sum("prod_size").over(Window.partitionBy("user_id"))
+    return pairs.select("*", total.cast("float").alias("prod_total_size"),
+                        safe_ratio("prod_size", total).alias("prod_rate"))
+
+
 def user_reorder_rate(joined: DataFrame) -> DataFrame:
     """Per user: reorders among the lines bought and their share of the non-NULL flags."""
     return joined.groupBy("user_id").agg(
@@ -210,9 +221,7 @@ def pair_feature_matrix(orders: DataFrame, lines: DataFrame, joined: DataFrame)
     valid line of the product (orphans included); adaptive execution broadcasts them when their
     measured size is small and keeps the shuffle join otherwise.
     """
-    cross = user_product_cross_features(joined)
-    total = F.sum("prod_size").over(Window.partitionBy("user_id"))
-    cross = cross.withColumn("prod_rate", safe_ratio("prod_size", total))
+    cross = with_user_share(user_product_cross_features(joined))
     users = (user_order_features(orders)
              .join(user_avg_basket_size(orders, lines), "user_id", "left"))
     products = product_reorder_features(lines).select("product_id", "prod_cnt", "prod_rod_rate")

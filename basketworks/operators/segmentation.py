@@ -11,10 +11,10 @@ lexicon words inside it, left to right.
 The plan, all in built-in Spark expressions:
 
 1. Rows are hash-partitioned once by their key. Every later step keeps that partitioning, so
-   the per-block and per-row regrouping and the final join back need no further shuffle.
+   regrouping by block and row needs no further shuffle while the lexicon is broadcast.
 2. Each Han block explodes into its candidate substrings (start, length up to the longest
    lexicon word), which are matched by a join against the lexicon, broadcast after its size is
-   checked.
+   checked. Only the first candidate carries the row and the block's text.
 3. The matched costs are gathered per block into a dense array indexed by start and length,
    and a right-to-left fold (``aggregate``) computes the best path; a left-to-right fold reads
    the chosen pieces back.
@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.operators.joins import broadcast_if_small
+from basketworks.session import run_folder
 
 # Blocks of lower-cased text: Han runs and ASCII letter-digit runs.
 BLOCK_PATTERN = r"\p{IsHan}+|[a-z0-9]+"
@@ -90,6 +91,13 @@ def _block_tokens(block: Column, costs: Column, n: Column, max_len: int, unknown
 def _block_pieces(block: Column, costs: Column, n: Column, max_len: int, unknown: int,
                   index_mode: bool) -> Column:
     L = max_len
+    longest = F.least(F.lit(L), n)
+    slots = (n - longest) * L + F.shiftright(longest * (longest + 1), 1)
+
+    def slot(start, length):
+        """Place of a candidate: ``L`` for each start, fewer where the block ends before."""
+        rest = n - start
+        return F.when(rest > L, start * L).otherwise(slots - F.shiftright(rest * (rest + 1), 1)) + length - 1
 
     # Positions are folded in chunks of about sqrt(n): a fold step appends to a short chunk array
     # and each finished chunk is appended to the whole once, so a block of n characters costs
@@ -105,7 +113,7 @@ def _block_pieces(block: Column, costs: Column, n: Column, max_len: int, unknown
                 return F.when(m < F.size(acc), F.get(acc, m)).otherwise(F.get(part, m - F.size(acc)))
 
             def pick(best, length):
-                piece = F.get(costs, i * L + length - 1)
+                piece = F.get(costs, slot(i, length))
                 piece = F.when(length == 1, F.coalesce(piece, F.lit(unknown).cast("bigint"))).otherwise(piece)
                 total = piece + at(n - i - length)["c"]
                 better = best["c"].isNull() | (total <= best["c"])
@@ -120,11 +128,11 @@ def _block_pieces(block: Column, costs: Column, n: Column, max_len: int, unknown
     init = F.array(F.struct(F.lit(0).cast("bigint").alias("c"), F.lit(0).alias("l")))
     dp = F.aggregate(chunks, init, dp_chunk)
 
-    return _let(dp, lambda best: _chosen_tokens(block, costs, n, best, C, chunks, L, index_mode))
+    return _let(dp, lambda best: _chosen_tokens(block, costs, n, best, C, chunks, L, slot, index_mode))
 
 
 def _chosen_tokens(block: Column, costs: Column, n: Column, dp: Column, C: Column, chunks: Column,
-                   L: int, index_mode: bool) -> Column:
+                   L: int, slot, index_mode: bool) -> Column:
     # Walk the chosen pieces left to right, in the same chunks as the costs.
     empty = F.array().cast("array<struct<s:int,l:int>>")
 
@@ -144,7 +152,7 @@ def _chosen_tokens(block: Column, costs: Column, n: Column, dp: Column, C: Colum
         if L < size:
             return empty
         starts = F.sequence(pc["s"], pc["s"] + pc["l"] - size)
-        found = F.filter(starts, lambda p: F.get(costs, p * L + (size - 1)).isNotNull())
+        found = F.filter(starts, lambda p: F.get(costs, slot(p, F.lit(size))).isNotNull())
         return F.when(pc["l"] > size,
                       F.transform(found, lambda p: F.struct(p.alias("s"), F.lit(size).alias("l")))
                       ).otherwise(empty)
@@ -154,43 +162,37 @@ def _chosen_tokens(block: Column, costs: Column, n: Column, dp: Column, C: Colum
     return F.transform(spans, lambda t: F.substring(block, t["s"] + 1, t["l"]))
 
 
-def segment_tokens(df: DataFrame, column: str, key: str, lexicon: Lexicon,
-                   num_partitions: int | None = None, index_mode: bool = True) -> DataFrame:
+def segment_tokens(df: DataFrame, column: str, key: str, lexicon: Lexicon, index_mode: bool = True) -> DataFrame:
     """``df`` with a ``tokens`` array: every index-mode token of ``column``, single characters
     included, in order. ``key`` must be unique and non-NULL. NULL text gives NULL tokens; text
     without blocks gives an empty array. Without ``index_mode`` only the pieces of the best path
     are returned, with no nested sub-words.
     """
-    spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     L = lexicon.max_len
-    base = df.repartition(parts, key)
-
-    blocks = base.select(key, F.posexplode(
-        F.regexp_extract_all(F.lower(F.col(column)), F.lit(BLOCK_PATTERN), 0)).alias("_b", "_block"))
+    base = df.select(F.col(key).alias("_id"), F.struct(*df.columns).alias("_row")).repartition("_id")
+    found = F.regexp_extract_all(F.lower(F.col("_row")[column]), F.lit(BLOCK_PATTERN), 0)
+    blocks = base.select("_id", "_row", F.posexplode_outer(found).alias("_b", "_block"))
     n = F.length("_block")
     is_han = F.col("_block").rlike(r"\A\p{IsHan}")
-    k = F.sequence(F.lit(0), n * L - 1)
-    cands = F.when(is_han, F.transform(k, lambda j: F.when(
-        (j % L) + 1 + F.floor(j / L).cast("int") <= n,
-        F.substring("_block", F.floor(j / L).cast("int") + 1, (j % L) + 1)))).otherwise(
+    words = F.flatten(F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(L), n - i)), lambda size: F.substring("_block", i + 1, size))))
+    # Other blocks match no Han word; as candidates they only keep their place.
+    cands = F.when(is_han, words).otherwise(F.array(F.coalesce("_block", F.col("_id").cast("string"))))
+    # A row and a block's text travel with their first candidate alone.
+    first = F.col("_k") == 0
+    exploded = blocks.select("_id", "_b", "_row", "_block", F.posexplode(cands).alias("_k", "_cand")).select(
+        "_id", "_b", "_k", "_cand", F.when(first, F.col("_block")).alias("_block"),
+        F.when(first & (F.coalesce("_b", F.lit(0)) == 0), F.col("_row")).alias("_row"))
+    per_block = (exploded.join(lexicon.words, "_cand", "left").groupBy("_id", "_b")
+                 .agg(F.first("_row", ignorenulls=True).alias("_row"), F.first("_block", ignorenulls=True).alias("_block"),
+                      F.sort_array(F.collect_list(F.struct("_k", "_cost"))).alias("_edges")))
+    han_tokens = _block_tokens(F.col("_block"), F.col("_edges._cost"), n, L, lexicon.unknown_cost, index_mode)
+    tokens = F.when(is_han, han_tokens).when(F.col("_block").isNotNull(), F.array("_block")).otherwise(
         F.array().cast("array<string>"))
-    exploded = blocks.select(key, "_b", "_block", F.posexplode_outer(cands).alias("_k", "_cand"))
-    matched = exploded.join(lexicon.words, "_cand", "left")
-    per_block = (matched.groupBy(key, "_b", "_block")
-                 .agg(F.array_sort(F.collect_list(F.struct("_k", "_cost"))).alias("_edges")))
-    costs = F.transform("_edges", lambda e: e["_cost"])
-    han_tokens = _block_tokens(F.col("_block"), costs, F.length("_block"), L, lexicon.unknown_cost,
-                               index_mode)
-    per_block = per_block.select(key, "_b", F.when(F.col("_block").rlike(r"\A\p{IsHan}"), han_tokens)
-                                 .otherwise(F.array("_block")).alias("_toks"))
-    per_row = (per_block.groupBy(key)
-               .agg(F.array_sort(F.collect_list(F.struct("_b", "_toks"))).alias("_all"))
-               .select(key, F.flatten(F.transform("_all", lambda x: x["_toks"])).alias("_tokens")))
-    joined = base.join(per_row, key, "left")
-    tokens = (F.when(F.col(column).isNull(), F.lit(None))
-              .otherwise(F.coalesce("_tokens", F.array().cast("array<string>"))))
-    return joined.select(*df.columns, tokens.alias("tokens")).drop("_tokens")
+    per_row = (per_block.select("_id", "_b", "_row", tokens.alias("_toks")).groupBy("_id")
+               .agg(F.first("_row", ignorenulls=True).alias("_row"),
+                    F.sort_array(F.collect_list(F.struct("_b", "_toks"))).alias("_all")))
+    return per_row.select("_row.*", F.when(F.col("_row")[column].isNotNull(), F.flatten("_all._toks")).alias("tokens"))
 
 
 def seg_text(tokens: Column, sep: str = "/") -> Column:
@@ -199,18 +201,21 @@ def seg_text(tokens: Column, sep: str = "/") -> Column:
 
 
 def segment_text(df: DataFrame, column: str, lexicon: DataFrame | Lexicon, key: str | None = None,
-                 out: str = "seg", num_partitions: int | None = None) -> DataFrame:
+                 out: str = "seg") -> DataFrame:
     """Appends ``out``: the index-mode tokens of ``column`` longer than one character, joined by
     '/'. Every input row and column is kept; an existing ``out`` column is replaced.
 
-    ``key`` names a unique, non-NULL column; without one a row id is added for the job.
+    ``key`` names a unique, non-NULL column; without one the rows are numbered and written to the
+    shared folder first, so that a task that runs again sees the same numbers.
     """
     lex = lexicon if isinstance(lexicon, Lexicon) else Lexicon(lexicon)
     src = df.drop(out) if out in df.columns else df
     if key is None:
         key = "_row_id"
-        src = src.withColumn(key, F.monotonically_increasing_id())
-    toks = segment_tokens(src, column, key, lex, num_partitions)
+        path = f"{run_folder(df.sparkSession, 'segmentation')}/rows"
+        src.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+        src = df.sparkSession.read.parquet(path)
+    toks = segment_tokens(src, column, key, lex)
     result = toks.withColumn(out, seg_text(F.col("tokens"))).drop("tokens")
     return result.drop("_row_id") if key == "_row_id" else result
 
@@ -224,15 +229,15 @@ def _path_word_counts(texts: DataFrame, column: str, key: str, lexicon: Lexicon,
 
 
 def reestimate_lexicon(texts: DataFrame, column: str, key: str, lexicon: DataFrame, folder: str,
-                       max_rounds: int = 10, prior_weight: float = 1.0) -> DataFrame:
+                       prior_weight: float = 1.0) -> DataFrame:
     """Refines lexicon frequencies from a corpus by segmenting and recounting until they settle.
 
     Each round segments every text with the current frequencies (best path, no nested
     sub-words) and counts how often each lexicon word is a chosen piece. The next frequency of a
     word is its original frequency plus its count scaled to the original total, times
     ``prior_weight``, rounded half up: the original lexicon acts as a prior, so words the corpus
-    never uses keep their frequency. Rounds stop when a round chooses the same pieces as the one
-    before (the frequencies are then a fixed point) or after ``max_rounds``.
+    never uses keep their frequency. Rounds stop when a round counts the same as any before it: the
+    frequencies have settled, or go round in a circle that further rounds would only repeat.
 
     Each round's lexicon and counts are written under ``folder`` and read back, so a round's plan
     starts from files and lineage does not grow with the rounds. Returns ``word, freq,
@@ -245,9 +250,9 @@ def reestimate_lexicon(texts: DataFrame, column: str, key: str, lexicon: DataFra
     base = spark.read.parquet(base_path)
     first = base.select("total_freq").limit(1).collect()
     base_total = float(first[0][0]) if first else 0.0
-    current, prev_counts, rounds = base, None, 0
-    for r in range(1, max_rounds + 1):
-        rounds = r
+    current, seen, r = base, set(), 0
+    while True:
+        r += 1
         counts_path = f"{folder}/round={r}/counts"
         _path_word_counts(texts, column, key, Lexicon(current, cleaned=True), base).write.mode(
             "overwrite").parquet(counts_path)
@@ -262,13 +267,14 @@ def reestimate_lexicon(texts: DataFrame, column: str, key: str, lexicon: DataFra
         lex_path = f"{folder}/round={r}/lexicon"
         freq.withColumn("total_freq", F.lit(total).cast("bigint")).write.mode("overwrite").parquet(lex_path)
         current = spark.read.parquet(lex_path)
-        if prev_counts is not None and _same_counts(prev_counts, counts):
+        mark = _fingerprint(counts)
+        if mark in seen:
             break
-        prev_counts = counts
-    return current.select("word", "freq", "total_freq", "corpus_cnt", F.lit(rounds).alias("rounds"))
+        seen.add(mark)
+    return current.select("word", "freq", "total_freq", "corpus_cnt", F.lit(r).alias("rounds"))
 
 
-def _same_counts(a: DataFrame, b: DataFrame) -> bool:
-    """True when two ``word, cnt`` tables hold the same rows."""
-    diff = a.join(b.withColumnRenamed("cnt", "_b"), "word", "full_outer")
-    return diff.where(~F.col("cnt").eqNullSafe(F.col("_b"))).limit(1).count() == 0
+def _fingerprint(counts: DataFrame) -> tuple:
+    """A few numbers that are equal for equal ``word, cnt`` tables and for no others in practice."""
+    return tuple(counts.agg(F.count(F.lit(1)), F.sum("cnt"), F.bit_xor(F.xxhash64("word", "cnt")),
+                            F.bit_xor(F.xxhash64("cnt", "word"))).first())

@@ -1,7 +1,7 @@
 """Estimates with stated error bounds: distinct counts, quantiles and frequent items.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), whose buffers are fixed in
-size and merge map-side, so no set of values is ever held. Quantiles use Spark's
+Distinct counts use HyperLogLog sketches, whose buffers are bounded in size and merge map-side, so
+no large set of values is ever held. Quantiles use Spark's
 Greenwald-Khanna summary (``percentile_approx``), also merged map-side.
 """
 
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketworks.session import shared_folder
+
 
 def approx_distinct(df: DataFrame, column: str, name: str, rsd: float = 0.005) -> DataFrame:
     """One row: the estimated number of distinct values of ``column``.
@@ -19,14 +21,13 @@ def approx_distinct(df: DataFrame, column: str, name: str, rsd: float = 0.005) -
     return df.agg(F.approx_count_distinct(column, rsd).cast("double").alias(name))
 
 
-def approx_distinct_per_key(df: DataFrame, key: str, column: str, name: str,
-                            rsd: float = 0.01) -> DataFrame:
+def approx_distinct_per_key(df: DataFrame, key: str, column: str, name: str, log_size: int = 14) -> DataFrame:
     """Per ``key``, the estimated number of distinct ``column`` values.
 
-    With ``rsd=0.01`` a key's sketch is about 13 KB whatever its number of values, and small
-    sets are counted almost exactly by the sketch's linear-counting range.
+    A sketch has at most ``2 ** log_size`` registers (16 KB and a standard error of 0.7% for 14). It
+    lists the values' hashes while they are few, so small sets are counted almost exactly.
     """
-    return df.groupBy(key).agg(F.approx_count_distinct(column, rsd).cast("double").alias(name))
+    return df.groupBy(key).agg(F.hll_sketch_estimate(F.hll_sketch_agg(column, log_size)).cast("double").alias(name))
 
 
 def approx_quantiles(df: DataFrame, column: str, quantiles: dict[str, float],
@@ -47,6 +48,7 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.00075,
     input again. The counts are exact, which meets any relative error bound; ``support`` lies
     between the must-report and must-not-report fractions.
     """
+    shared_folder(df.sparkSession)
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_cnt")).checkpoint(eager=True)
     total = counts.agg(F.sum("_cnt")).first()[0] or 0
     return (counts.where(F.col("_cnt") >= F.lit(support * total))

@@ -61,8 +61,11 @@ def normalized_tokens(values: pd.Series) -> pd.Series:
 
 def normalized_word_count(lines: DataFrame, column: str = "value") -> DataFrame:
     """Word count in which case, Unicode form and spacing do not split a word."""
-    return (lines.select(F.explode(normalized_tokens(F.col(column))).alias("word"))
-            .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")))
+    # Normalising does not reach across white space, so each distinct piece goes through Python once.
+    pieces = (lines.select(F.explode(F.split(F.col(column), r"\s+")).alias("piece"))
+              .groupBy("piece").agg(F.count(F.lit(1)).alias("_n")))
+    return (pieces.select(F.explode(normalized_tokens(F.col("piece"))).alias("word"), "_n")
+            .groupBy("word").agg(F.sum("_n").alias("cnt")))
 
 
 # Letter runs: Unicode general category L, which includes Han characters.

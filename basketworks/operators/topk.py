@@ -2,8 +2,7 @@
 
 The rank of a row is 1 plus the number of rows of its group with a strictly greater value. It is
 computed on the histogram of values (one row per distinct value and group), not on the rows, and
-joined back on the value. For a global top-k the rows are first cut at the k-th largest value,
-found by a distributed top-k, so the histogram has at most k rows.
+joined back on the value. A global top-k needs only the k largest values of the histogram.
 """
 
 from __future__ import annotations
@@ -14,8 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _rank_histogram(df: DataFrame, value: str, partition_by: list[str]) -> DataFrame:
+def _rank_histogram(df: DataFrame, value: str, partition_by: list[str], k: int) -> DataFrame:
     hist = df.groupBy(*partition_by, value).agg(F.count(F.lit(1)).alias("_n"))
+    if not partition_by:
+        hist = hist.orderBy(F.col(value).desc()).limit(k)
     w = (Window.partitionBy(*partition_by).orderBy(F.col(value).desc())
          .rowsBetween(Window.unboundedPreceding, -1))
     return hist.select(*partition_by, value,
@@ -32,14 +33,11 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, rank_name: str,
     partition_by = list(partition_by or [])
     df = df.where(F.col(value).isNotNull())
     if not partition_by:
-        cut = df.select(value).orderBy(F.col(value).desc()).limit(k).agg(F.min(value)).first()[0]
-        if cut is None:
-            return df.withColumn(rank_name, F.lit(None).cast("int")).limit(0)
-        kept = df.where(F.col(value) >= F.lit(cut))
-        ranks = F.broadcast(_rank_histogram(kept, value, []))
-        return (kept.join(ranks, value, "inner")
+        # At most k rows.
+        ranks = F.broadcast(_rank_histogram(df, value, [], k).where(F.col("_rank") <= k))
+        return (df.join(ranks, value, "inner")
                 .select(*df.columns, F.col("_rank").alias(rank_name)))
-    ranks = _rank_histogram(df, value, partition_by).where(F.col("_rank") <= k)
+    ranks = _rank_histogram(df, value, partition_by, k).where(F.col("_rank") <= k)
     r = ranks.alias("_r")
     d = df.alias("_d")
     cond = reduce(lambda a, b: a & b,

@@ -19,7 +19,7 @@ from basketworks.functions.columns import (composite_key, day_gap, lenient_int,
 from basketworks.operators import cleaning, features
 from basketworks.plans.orders import (JOINED_SQL, VALID_LINES_SQL, USER_AVG_BASKET_SIZE_SQL, USER_ORDER_FEATURES_SQL,
                                       USER_PRODUCT_SET_SQL, cleaned_tables, raw_tables)
-from basketworks.session import run_folder, shared_folder
+from basketworks.session import run_folder
 from basketworks.sources.tables import table_overwrite
 
 # Columns of the joined lines that the feature sets read.
@@ -27,11 +27,6 @@ JOINED_COLUMNS = ["order_id", "user_id", "order_number", "order_hour_of_day", "p
                   "add_to_cart_order", "reordered"]
 
 
-def table_path(spark: SparkSession, table: str, table_dir: str | None = None) -> str:
-    """A stable location for a saved table, so a rerun replaces it in place."""
-    return f"{(table_dir or shared_folder(spark) + '/tables').rstrip('/')}/{table}"
-
-
 def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -50,16 +45,13 @@ def feature_transform_job(spark: SparkSession, data_dir: str, table: str = "user
     joined = _write(joined.select(*JOINED_COLUMNS), f"{folder}/joined_lines")
 
     _write(features.product_reorder_features(lines), f"{folder}/product_features")
-    _write(features.order_basket_size(lines), f"{folder}/order_sizes")
-    users = (features.user_order_features(orders)
-             .join(features.user_avg_basket_size(orders, lines), "user_id", "left"))
+    sizes = _write(features.order_basket_size(lines), f"{folder}/order_sizes")
+    users = features.user_order_features(orders).join(features.avg_basket_size(orders, sizes), "user_id", "left")
     _write(users, f"{folder}/user_features")
-    share = features.user_product_share(joined).select(*features.PAIR_KEY, "prod_total_size", "prod_rate")
-    pairs = features.user_product_cross_features(joined).join(share, features.PAIR_KEY, "inner")
-    _write(pairs, f"{folder}/pair_features")
+    _write(features.with_user_share(features.user_product_cross_features(joined)), f"{folder}/pair_features")
 
     records = features.user_product_set(joined)
-    return table_overwrite(records, table, table_path(spark, table, table_dir))
+    return table_overwrite(records, table, table_dir)
 
 
 def _raw_join(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -107,7 +99,7 @@ def pair_feature_matrix(spark: SparkSession, data_dir: str, table: str = "pair_f
     """The wide per-pair feature matrix, saved as a table and returned as read back."""
     orders, lines, joined = cleaned_tables(spark, data_dir)
     matrix = features.pair_feature_matrix(orders, lines, joined)
-    return table_overwrite(matrix, table, table_path(spark, table, table_dir))
+    return table_overwrite(matrix, table, table_dir)
 
 
 RAW_JOIN_SQL = "j AS (SELECT * FROM baskets JOIN basket_lines USING (order_id))"

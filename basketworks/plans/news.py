@@ -1,7 +1,7 @@
 """Segmentation jobs over news sentences (``news_seg``) and a word list (``lexicon``).
 
-The dictionary is cleaned once and saved as a table in the shared folder; the segmentation jobs
-read that table, so every job of a run splits text with the same frequencies. The token counts
+Every job cleans the dictionary by the same rules, so all split text with the same frequencies;
+``clean_lexicon`` saves the cleaned dictionary as a table for other readers. The token counts
 aggregate per (channel, token) before any shuffle, so the hot channel adds no skew.
 """
 
@@ -19,10 +19,11 @@ def news(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "news_seg")
 
 
-def clean_lexicon(spark: SparkSession, data_dir: str, table: str = "seg_lexicon") -> DataFrame:
+def clean_lexicon(spark: SparkSession, data_dir: str, table: str = "seg_lexicon",
+                  table_dir: str | None = None) -> DataFrame:
     """The cleaned dictionary (``word, freq, total_freq``), saved as a table and read back."""
     cleaned = segmentation.clean_lexicon(read_table(spark, data_dir, "lexicon"))
-    return table_overwrite(cleaned, table, f"{run_folder(spark, 'clean_lexicon')}/{table}")
+    return table_overwrite(cleaned, table, table_dir)
 
 
 CLEAN_LEXICON_SQL = """
@@ -32,7 +33,7 @@ SELECT word, freq, (SELECT sum(freq) FROM k)::BIGINT AS total_freq FROM k"""
 
 
 def _lexicon(spark: SparkSession, data_dir: str) -> segmentation.Lexicon:
-    return segmentation.Lexicon(clean_lexicon(spark, data_dir), cleaned=True)
+    return segmentation.Lexicon(read_table(spark, data_dir, "lexicon"))
 
 
 def news_segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,16 +71,16 @@ def channel_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("cnt")))
 
 
-def lexicon_reestimation(spark: SparkSession, data_dir: str, max_rounds: int = 10,
-                         table: str = "news_lexicon") -> DataFrame:
+def lexicon_reestimation(spark: SparkSession, data_dir: str, table: str = "news_lexicon",
+                         table_dir: str | None = None) -> DataFrame:
     """The dictionary with frequencies re-estimated from the news sentences, saved as a table.
 
     Columns: ``word, freq, total_freq, corpus_cnt, rounds``; see ``reestimate_lexicon``.
     """
     folder = run_folder(spark, "lexicon_reestimation")
     refined = segmentation.reestimate_lexicon(news(spark, data_dir), "sentence", "news_id",
-                                              read_table(spark, data_dir, "lexicon"), folder, max_rounds)
-    return table_overwrite(refined, table, f"{folder}/{table}")
+                                              read_table(spark, data_dir, "lexicon"), folder)
+    return table_overwrite(refined, table, table_dir)
 
 
 def channel_top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketworks.operators import cleaning, features
-from basketworks.session import run_folder
 from basketworks.sources.tables import read_table, table_overwrite
 
 
@@ -301,8 +300,7 @@ def reject_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_report(spark: SparkSession, data_dir: str, table: str = "rejected_rows",
                   table_dir: str | None = None) -> DataFrame:
     """Writes the rejected raw rows, with their reason, to a quarantine table and reads it back."""
-    path = f"{(table_dir or run_folder(spark, 'reject_report')).rstrip('/')}/{table}"
-    return table_overwrite(reject_rows(spark, data_dir), table, path)
+    return table_overwrite(reject_rows(spark, data_dir), table, table_dir)
 
 
 REJECT_REPORT_SQL = """
@@ -340,14 +338,14 @@ def approx_user_distinct_products(spark: SparkSession, data_dir: str) -> DataFra
     """Estimated distinct products per user, from fixed-size sketches instead of product sets."""
     from basketworks.operators.sketches import approx_distinct_per_key
     joined = cleaned_tables(spark, data_dir)[2]
-    return approx_distinct_per_key(joined, "user_id", "product_id", "prod_uni_size_est", rsd=0.01)
+    return approx_distinct_per_key(joined, "user_id", "product_id", "prod_uni_size_est")
 
 
 def approx_product_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers per product."""
     from basketworks.operators.sketches import approx_distinct_per_key
     joined = cleaned_tables(spark, data_dir)[2]
-    return approx_distinct_per_key(joined, "product_id", "user_id", "buyers_est", rsd=0.01)
+    return approx_distinct_per_key(joined, "product_id", "user_id", "buyers_est")
 
 
 def approx_basket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketworks.operators import sketches, text, topk
-from basketworks.session import run_folder
 from basketworks.sources.tables import read_table, table_overwrite, text_scan
 
 
@@ -69,10 +68,11 @@ def normalized_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.normalized_word_count(corpus_lines(spark, data_dir))
 
 
-def build_lexicon(spark: SparkSession, data_dir: str, table: str = "corpus_lexicon") -> DataFrame:
+def build_lexicon(spark: SparkSession, data_dir: str, table: str = "corpus_lexicon",
+                  table_dir: str | None = None) -> DataFrame:
     """Builds a (word, freq) dictionary from the corpus and saves it as a catalog table."""
     lexicon = text.build_lexicon(corpus_lines(spark, data_dir))
-    return table_overwrite(lexicon, table, f"{run_folder(spark, 'build_lexicon')}/{table}")
+    return table_overwrite(lexicon, table, table_dir)
 
 
 BUILD_LEXICON_SQL = r"""

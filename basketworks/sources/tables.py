@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Reads the Parquet table ``name`` of a data folder laid out as ``<dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, source: str | Mapping[str, str | DataFrame], name: str) -> DataFrame:
+    """The input table ``name`` of a job.
+
+    ``source`` is a data folder laid out as ``<dir>/<name>.parquet``, or a mapping from the names a
+    job asks for to catalog tables (by name) or DataFrames.
+    """
+    if isinstance(source, Mapping):
+        table = source[name]
+        return table_scan(spark, table) if isinstance(table, str) else table
+    return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
@@ -27,13 +36,16 @@ def text_scan(spark: SparkSession, path: str, with_file: bool = False) -> DataFr
     return lines
 
 
-def table_overwrite(df: DataFrame, name: str, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Creates or replaces the catalog table ``name`` stored as Parquet at ``path``.
+def table_overwrite(df: DataFrame, name: str, table_dir: str | None = None,
+                    partition_by: list[str] | None = None) -> DataFrame:
+    """Creates or replaces the catalog table ``name``, stored as Parquet in a folder of its name.
 
-    The table is external, so replacing it rewrites the files at ``path`` and leaves one copy.
-    Returns the table as read back from the catalog.
+    The folder lies in ``table_dir``, by default the catalog's warehouse folder, so a later run in
+    any session replaces the same files. Returns the table as read back from the catalog.
     """
-    writer = df.write.mode("overwrite").format("parquet").option("path", path)
+    folder = (table_dir or df.sparkSession.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    writer = (df.write.mode("overwrite").format("parquet").option("path", f"{folder}/{name.replace('.', '/')}")
+              .option("partitionOverwriteMode", "static"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
@@ -43,7 +55,7 @@ def table_overwrite(df: DataFrame, name: str, path: str, partition_by: list[str]
 def write_text(df: DataFrame, path: str, column: str = "value", partition_by: list[str] | None = None) -> None:
     """Writes one string column as text files, one line per row, in a folder per partition value."""
     cols = [column, *(partition_by or [])]
-    writer = df.select(*cols).write.mode("overwrite")
+    writer = df.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)

@@ -15,12 +15,12 @@ LEXICON = [("中国", 50), ("国人", 40), ("中国人", 5), ("人民", 30), ("
 SENTENCES = ["中国人民好", "中国人", "国人中国人民", "ABC中国 人民", None, "", "好好好", "中国人民中国人民"]
 
 
-def python_rounds(max_rounds, prior_weight=1.0):
+def python_rounds(prior_weight=1.0):
     base = python_lexicon(LEXICON)
     base_total = float(sum(base.values()))
-    current, prev, rounds, counts = dict(base), None, 0, {}
-    for r in range(1, max_rounds + 1):
-        rounds = r
+    current, seen, rounds = dict(base), [], 0
+    while True:
+        rounds += 1
         cost, unknown = costs_of(current)
         han_cost = {w: c for w, c in cost.items() if all("一" <= ch <= "鿿" for ch in w)}
         counts = {}
@@ -41,9 +41,9 @@ def python_rounds(max_rounds, prior_weight=1.0):
         total_pieces = max(sum(counts.values()), 1)
         current = {w: f + (math.floor(prior_weight * float(counts[w]) * base_total / float(total_pieces) + 0.5)
                            if w in counts else 0) for w, f in base.items()}
-        if prev is not None and prev == counts:
+        if counts in seen:
             break
-        prev = counts
+        seen.append(counts)
     total = sum(current.values())
     return sorted((w, f, total, counts.get(w, 0), rounds) for w, f in current.items())
 
@@ -51,5 +51,5 @@ def python_rounds(max_rounds, prior_weight=1.0):
 def test_reestimation_matches_python(spark, scratch):
     texts = spark.createDataFrame(list(enumerate(SENTENCES)), "id long, sentence string")
     lexicon = spark.createDataFrame(LEXICON, "word string, freq long")
-    got = segmentation.reestimate_lexicon(texts, "sentence", "id", lexicon, f"{scratch}/lex", max_rounds=6)
-    assert spark_rows(got) == sorted(python_rounds(6), key=repr)
+    got = segmentation.reestimate_lexicon(texts, "sentence", "id", lexicon, f"{scratch}/lex")
+    assert spark_rows(got) == sorted(python_rounds(), key=repr)
