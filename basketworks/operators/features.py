@@ -151,6 +151,32 @@ def with_user_share(pairs: DataFrame) -> DataFrame:
                         safe_ratio("prod_size", total).alias("prod_rate"))
 
 
+def repurchase_cycle(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per user and product: orders and days since it was last bought, and the mean orders and days
+    from one purchase to the next (NULL for a single purchase).
+
+    Each order carries its user's running number of orders and days, so a pair needs only its first
+    and last order. A missing day gap counts as 0; repeated rows count once.
+    """
+    once = orders.select("user_id", "order_id", "order_number", F.coalesce("dspo", F.lit(0)).alias("gap")).distinct()
+    user = Window.partitionBy("user_id")
+    # Orders with the same number are all counted at that number.
+    so_far = user.orderBy("order_number").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = once.select("user_id", "order_id", "order_number", F.count(F.lit(1)).over(so_far).alias("n"),
+                         F.sum("gap").over(so_far).alias("days"), F.count(F.lit(1)).over(user).alias("all_n"),
+                         F.sum("gap").over(user).alias("all_days"))
+    bought = placed.join(lines.select("order_id", "product_id").distinct(), "order_id")
+    order = F.struct("order_number", "n", "days", "all_n", "all_days")
+    # Pairs are first reduced to one row per order number, so no set of numbers is held.
+    pairs = (bought.groupBy(*PAIR_KEY, "order_number").agg(F.max(order).alias("o")).groupBy(*PAIR_KEY)
+             .agg(F.min("o").alias("first"), F.max("o").alias("last"), (F.count(F.lit(1)) - 1).alias("steps")))
+    return pairs.select(
+        *PAIR_KEY, (F.col("last.all_n") - F.col("last.n")).alias("orders_since"),
+        (F.col("last.all_days") - F.col("last.days")).alias("days_since"),
+        safe_ratio(F.col("last.order_number") - F.col("first.order_number"), "steps").alias("order_cycle"),
+        safe_ratio(F.col("last.days") - F.col("first.days"), "steps").alias("day_cycle"))
+
+
 def user_reorder_rate(joined: DataFrame) -> DataFrame:
     """Per user: reorders among the lines bought and their share of the non-NULL flags."""
     return joined.groupBy("user_id").agg(

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketworks.functions.columns import (composite_key, day_gap, lenient_int, numeric_id,
-                                           signed_digits_to_int, strip_white_space)
+from basketworks.functions.columns import (composite_key, day_gap, digits_to_int, lenient_int, numeric_id,
+                                           signed_digits_to_int, split_key, strip_white_space)
 from basketworks.operators import cleaning, features
 from basketworks.plans.orders import (JOINED_SQL, VALID_LINES_SQL, USER_AVG_BASKET_SIZE_SQL, USER_ORDER_FEATURES_SQL,
                                       USER_PRODUCT_SET_SQL, cleaned_tables, raw_tables)
@@ -94,6 +94,28 @@ def last_order_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("_last.hour").alias("last_order_hour")))
 
 
+def catalog_pair_features(spark: SparkSession, baskets: str, basket_lines: str) -> DataFrame:
+    """Pair features of two named catalog tables as they are, keyed by the ``user_prod`` text.
+
+    The key is split back into its ids, so an id holding '_' is cut there.
+    """
+    _, _, joined = _raw_join(spark, {"baskets": baskets, "basket_lines": basket_lines})
+    pairs = joined.groupBy(composite_key("user_id", "product_id").alias("user_prod")).agg(
+        F.count_distinct("order_id").alias("order_count"),
+        F.avg(digits_to_int("add_to_cart_order")).alias("avg_cart"), F.count(F.lit(1)).alias("prod_count"))
+    return pairs.select("user_prod", split_key("user_prod", 0).alias("user_id"),
+                        split_key("user_prod", 1).alias("product_id"), "order_count", "avg_cart", "prod_count")
+
+
+CATALOG_PAIR_FEATURES_SQL = """
+WITH j AS (SELECT concat_ws('_', user_id, product_id) AS user_prod, order_id,
+                  CASE WHEN regexp_full_match(add_to_cart_order, '[0-9]+') THEN add_to_cart_order::INTEGER END AS pos
+           FROM baskets JOIN basket_lines USING (order_id))
+SELECT user_prod, string_split(user_prod, '_')[1] AS user_id, string_split(user_prod, '_')[2] AS product_id,
+       count(DISTINCT order_id) AS order_count, avg(pos) AS avg_cart, count(*) AS prod_count
+FROM j GROUP BY user_prod"""
+
+
 def pair_feature_matrix(spark: SparkSession, data_dir: str, table: str = "pair_feature_matrix",
                         table_dir: str | None = None) -> DataFrame:
     """The wide per-pair feature matrix, saved as a table and returned as read back."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basketworks.operators import segmentation, topk
 from basketworks.session import run_folder
-from basketworks.sources.tables import read_table, table_overwrite
+from basketworks.sources.tables import read_table, table_overwrite, table_scan
 
 
 def news(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +71,35 @@ def channel_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("cnt")))
 
 
+def text_column_segmentation(spark: SparkSession, table: str, column: str, lexicon: DataFrame) -> DataFrame:
+    """All rows of a catalog table, with the segmented words of its text column as ``seg``."""
+    return segmentation.segment_text(table_scan(spark, table), column, lexicon)
+
+
+def news_search_index(spark: SparkSession, data_dir: str, table: str = "news_search_index",
+                      table_dir: str | None = None) -> DataFrame:
+    """The search index of the news, saved as a table: ``token, news_id, cnt, news_cnt, score``.
+
+    ``score`` is the BM25 weight of a word in a sentence. Words are counted per sentence once and
+    written; their numbers of sentences and the mean length are read from that.
+    """
+    words = F.filter("tokens", lambda t: F.length(t) > 1)
+    rows = _news_tokens(spark, data_dir).select("news_id", words.alias("w"), F.size(words).alias("len"))
+    path = f"{run_folder(spark, 'news_search_index')}/postings"
+    (rows.select("news_id", "len", F.explode("w").alias("token")).groupBy("token", "news_id")
+     .agg(F.count(F.lit(1)).alias("cnt"), F.first("len").alias("len")).write.parquet(path))
+    postings = spark.read.parquet(path)
+    spread = postings.groupBy("token").agg(F.count(F.lit(1)).alias("news_cnt"))
+    # One row: sentences with words, and their mean length.
+    size = postings.groupBy("news_id").agg(F.first("len").alias("len")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("len").alias("mean")).first()
+    rarity = F.log(1 + (F.lit(size.n) - F.col("news_cnt") + 0.5) / (F.col("news_cnt") + 0.5))
+    length = F.lit(1.2) * (F.lit(0.25) + F.lit(0.75) * F.col("len") / F.lit(size.mean or 1.0))
+    index = postings.join(spread, "token").select(
+        "token", "news_id", "cnt", "news_cnt", (rarity * 2.2 * F.col("cnt") / (F.col("cnt") + length)).alias("score"))
+    return table_overwrite(index, table, table_dir)
+
+
 def lexicon_reestimation(spark: SparkSession, data_dir: str, table: str = "news_lexicon",
                          table_dir: str | None = None) -> DataFrame:
     """The dictionary with frequencies re-estimated from the news sentences, saved as a table.

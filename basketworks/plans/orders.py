@@ -316,6 +316,22 @@ FROM basket_lines l WHERE regexp_full_match(product_id, '[0-9]+')
   AND NOT EXISTS (SELECT 1 FROM vids WHERE vids.order_id = l.order_id)"""
 
 
+def user_product_repurchase_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long ago each product was last bought by each user, and how regularly it is bought again."""
+    return features.repurchase_cycle(clean_baskets(spark, data_dir), clean_basket_lines(spark, data_dir))
+
+
+USER_PRODUCT_REPURCHASE_CYCLE_SQL = f"""WITH {VALID_ORDERS_SQL},{VALID_LINES_SQL},
+o AS (SELECT DISTINCT user_id, order_id, order_number AS num, coalesce(dspo, 0) AS gap FROM vo),
+p AS (SELECT user_id, product_id, min(num) AS f, max(num) AS l, count(DISTINCT num) AS k
+      FROM o JOIN vl USING (order_id) GROUP BY user_id, product_id)
+SELECT user_id, product_id, count(*) FILTER (num > l) AS orders_since,
+       coalesce(sum(gap) FILTER (num > l), 0)::BIGINT AS days_since,
+       CASE WHEN k > 1 THEN (l - f)::DOUBLE / (k - 1) END AS order_cycle,
+       CASE WHEN k > 1 THEN coalesce(sum(gap) FILTER (num > f AND num <= l), 0)::DOUBLE / (k - 1) END AS day_cycle
+FROM p JOIN o USING (user_id) GROUP BY user_id, product_id, f, l, k"""
+
+
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Any ``n`` rows of the raw orders table, as stored."""
     return read_table(spark, data_dir, "baskets").limit(n)

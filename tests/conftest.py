@@ -25,6 +25,7 @@ def spark():
     session = build_session("local[4]", "basketworks-tests", {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="bw-warehouse-"),
         "spark.driver.memory": "4g",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     })

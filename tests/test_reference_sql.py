@@ -33,11 +33,15 @@ CASES = [
     (orders.user_feature_table, orders.USER_FEATURE_TABLE_SQL),
     (orders.reject_rows, orders.REJECT_REPORT_SQL),
     (orders.reject_report, orders.REJECT_REPORT_SQL),
+    (orders.user_product_repurchase_cycle, orders.USER_PRODUCT_REPURCHASE_CYCLE_SQL),
     (orders.top_products, orders.TOP_PRODUCTS_SQL),
     (text.word_count, text.WORD_COUNT_SQL),
     (text.corpus_tokens, text.CORPUS_TOKENS_SQL),
     (text.word_file_frequency, text.WORD_FILE_FREQUENCY_SQL),
     (text.top_words, text.TOP_WORDS_SQL),
+    (text.build_lexicon, text.BUILD_LEXICON_SQL),
+    (books.longest_book, books.LONGEST_BOOK_SQL),
+    (books.shortest_book, books.SHORTEST_BOOK_SQL),
     (books.longest_edition_per_title, books.LONGEST_EDITION_PER_TITLE_SQL),
     (news.clean_lexicon, news.CLEAN_LEXICON_SQL),
     (jobs.feature_transform_job, jobs.FEATURE_TRANSFORM_JOB_SQL),
