@@ -1,16 +1,21 @@
 """Personal data: direct identifiers and the terms that give them away.
 
-Identifiers (e-mail and IP addresses, payment cards, phone numbers) are found by their form. A term next
-to an identifier can reveal it just as well, if it hardly occurs elsewhere. How much a term says about
-an identifier is their pointwise mutual information over all documents, as a part of the information
-that the identifier itself carries: 1 means that the term always comes with it. Terms at or above
-``disclosure`` become spans of their own. Only terms that meet an identifier in ``support`` documents
-or more are judged, since everything that occurs once would seem to give its neighbours away.
+Identifiers (e-mail and IP addresses, payment cards, phone numbers) are found by their form. A term can
+reveal an identifier just as well, if it hardly occurs in texts without it. How much a term says about an
+identifier is their pointwise mutual information over all documents, as a part of the information that the
+identifier itself carries: 1 means that the term always comes with it. Terms at or above ``disclosure``
+become spans of their own, wherever they occur, also in texts that do not have the identifier.
+
+Most identifiers occur once or twice, so the estimate is smoothed: to the texts that have a term,
+``smoothing`` texts are added in which the identifier is as frequent as everywhere. The first pass over the
+texts counts terms and marks those that may reveal something in a bitmap of hashes; the second collects
+all occurrences of the marked ones, from which the estimates are made.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -21,21 +26,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from basketworks.llm.common import ROW, saved
+from basketworks.operators.joins import join_small
 from basketworks.session import run_folder
 from basketworks.sources.tables import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
 LOCAL_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-# Starting inside a run of digits finds nothing that starting at its beginning does not.
-IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
+# Starting inside a run of digits finds nothing that starting at its beginning does not. The check for that
+# comes after the first digit, so that the search can skip to digits.
+IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-WORD = re.compile(r"[^\W\d_]{4,}")
-CONTEXT_CHARS = 60
+TERM = re.compile(r"\w+")
 HELD_TERMS = 200_000
-PAIRS = "array<struct<entity:string,term:string,start:int,end:int>>"
-SCAN = f"_row long, doc_id long, spans array<struct<kind:int,start:int,end:int>>, pairs {PAIRS}, term string, docs long"
+# The bitmap of marked terms: bits per row of it, bits per term, and its greatest size.
+ROW_BITS, TERM_BITS, MAX_BITS = 32_768, 64, 2 ** 28
+SPANS = "array<struct<kind:int,start:int,end:int>>"
+SCAN = f"_row long, doc_id long, spans {SPANS}, entities array<string>, terms array<struct<term:string,start:int,end:int>>"
+
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -75,68 +84,123 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def context_terms(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[str, str, int, int]]:
-    """Words near each identifier, outside all identifiers, with the identifier and their place."""
-    found = []
-    for _, start, end in spans:
-        entity = text[start:end].lower()
-        for m in WORD.finditer(text, max(0, start - CONTEXT_CHARS), min(len(text), end + CONTEXT_CHARS)):
-            a, b = m.span()
-            cut = (a and text[a - 1].isalnum()) or text[b:b + 1].isalnum()
-            if not cut and not any(a < e and s < b for _, s, e in spans):
-                found.append((entity, m.group().lower(), a, b))
-    return found
+def without_identifiers(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """The text with blanks in place of its identifiers."""
+    out, done = [], 0
+    for _, start, end in sorted(spans, key=lambda s: s[1]):
+        if end > done:
+            out += [text[done:start], " " * (end - max(start, done))]
+            done = end
+    return "".join(out) + text[done:] if spans else text
+
+
+class TermsOf(dict):
+    """``value`` of the terms in each piece of text without white space; emptied when it is full."""
 
+    def __init__(self, value):
+        super().__init__()
+        self.value = value
 
-def _scan(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    terms: Counter = Counter()
+    def __missing__(self, piece: str):
+        if len(self) >= HELD_TERMS:
+            self.clear()
+        found = self[piece] = self.value([term.lower() for term in TERM.findall(piece)])
+        return found
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    terms_of = TermsOf(tuple)
+    docs: Counter = Counter()
+    near: Counter = Counter()
 
     def flush() -> pa.RecordBatch:
-        n = len(terms)
-        batch = pa.RecordBatch.from_arrays([*[pa.nulls(n, schema.field(i).type) for i in range(4)],
-                                            pa.array(terms.keys(), pa.string()), pa.array(terms.values(), pa.int64())],
-                                           schema=schema)
-        terms.clear()
+        batch = pa.RecordBatch.from_arrays([pa.array(docs.keys(), pa.string()), pa.array(docs.values(), pa.int64()),
+                                            pa.array([near[t] for t in docs], pa.int64())], ["term", "docs", "near"])
+        docs.clear()
+        near.clear()
         return batch
     for batch in batches:
-        spans, pairs = [], []
+        for value in batch.column(0):
+            text = value.as_py() or ""
+            found = identifiers(text)
+            terms = {""}
+            for piece in set(without_identifiers(text, found).split()):
+                terms.update(terms_of[piece])
+            docs.update(terms)
+            if found:
+                near.update(terms)
+            if len(docs) > HELD_TERMS:
+                yield flush()
+    yield flush()
+
+
+def marked_terms(texts: DataFrame, disclosure: float, smoothing: float, folder: str) -> tuple[int, dict[int, bytes]]:
+    """Size and rows of a bitmap with the hashes of all terms that may reveal an identifier.
+
+    No identifier is in more of a term's texts than have any identifier, which rules out most terms.
+    """
+    counts = texts.mapInArrow(_count_terms, "term string, docs long, near long")
+    summed = saved(counts.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("near").alias("near"))
+                   .where("near > 0"), f"{folder}/terms")
+    total = summed.where("term = ''").select("docs").first()
+    if not total:
+        return ROW_BITS, {}
+    highest = (F.col("near") + smoothing) / (F.col("docs") + smoothing)
+    marked = summed.where((F.col("term") != "") & (highest >= float(total[0]) ** (disclosure - 1)))
+    size = ROW_BITS
+    wanted = min(marked.count() * TERM_BITS, MAX_BITS)
+    while size < wanted:
+        size *= 2
+    place = F.crc32(F.col("term").cast("binary")) % size
+    rows = (marked.select(place.alias("place")).groupBy(F.floor(F.col("place") / ROW_BITS).alias("row"))
+            .agg(F.bitmap_construct_agg(F.col("place") % ROW_BITS).alias("bits")))
+    return size, {r.row: bytes(r.bits) for r in rows.collect()}
+
+
+def _scan(batches: Iterator[pa.RecordBatch], schema: pa.Schema, size: int,
+          bitmap: dict[int, bytes]) -> Iterator[pa.RecordBatch]:
+    def is_marked(term: str) -> bool:
+        row, bit = divmod(zlib.crc32(term.encode()) % size, ROW_BITS)
+        return row in bitmap and bool(bitmap[row][bit // 8] >> bit % 8 & 1)
+    has_marked = TermsOf(lambda terms: any(map(is_marked, terms)))
+    for batch in batches:
+        spans, entities, terms = [], [], []
         for value in batch.column(2):
             text = value.as_py() or ""
             found = identifiers(text)
             spans.append([dict(zip(("kind", "start", "end"), s)) for s in found])
-            near = context_terms(text, found) if found else []
-            pairs.append([dict(zip(("entity", "term", "start", "end"), p)) for p in near])
-            terms.update(set(WORD.findall(text.lower())))
-            if len(terms) > HELD_TERMS:
-                yield flush()
-        n = batch.num_rows
+            entities.append(list({text[start:end].lower() for _, start, end in found}))
+            rest = without_identifiers(text, found)
+            marked = []
+            if any(map(has_marked.__getitem__, set(rest.split()))):
+                places = ((m.group().lower(), *m.span()) for m in TERM.finditer(rest))
+                marked = [dict(zip(("term", "start", "end"), p)) for p in places if is_marked(p[0])]
+            terms.append(marked)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(spans, schema.field(2).type),
-             pa.array(pairs, schema.field(3).type), pa.nulls(n, pa.string()), pa.nulls(n, pa.int64())], schema=schema)
-    if terms:
-        yield flush()
+            [batch.column(0), batch.column(1), *map(pa.array, (spans, entities, terms), schema.types[2:])], schema=schema)
 
 
 def _arrow_schema() -> pa.Schema:
-    span = [("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]
-    pair = [("entity", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())]
-    return pa.schema([(ROW, pa.int64()), ("doc_id", pa.int64()), ("spans", pa.list_(pa.struct(span))),
-                      ("pairs", pa.list_(pa.struct(pair))), ("term", pa.string()), ("docs", pa.int64())])
-
-
-def revealing_terms(scan: DataFrame, disclosure: float, support: int) -> DataFrame:
-    """``entity, term, revealed`` for the terms that give an identifier away."""
-    total = scan.where(F.col(ROW).isNotNull()).count()
-    near = scan.where(F.size("pairs") > 0).select(ROW, F.explode("pairs").alias("p")).select(
-        ROW, "p.entity", "p.term").distinct()
-    together = near.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= support)
-    entities = (near.select(ROW, "entity").distinct().groupBy("entity")
-                .agg(F.count(F.lit(1)).alias("entity_docs")))
-    term_docs = scan.where("term IS NOT NULL").groupBy("term").agg(F.sum("docs").alias("term_docs"))
-    joined = together.join(entities, "entity").join(term_docs, "term")
-    mutual = F.log(F.lit(float(total)) * F.col("both") / (F.col("entity_docs") * F.col("term_docs")))
-    revealed = F.try_divide(mutual, F.log(F.lit(float(total)) / F.col("entity_docs")))
-    return joined.select("entity", "term", revealed.alias("revealed")).where(F.col("revealed") >= disclosure)
+    place = [("start", pa.int32()), ("end", pa.int32())]
+    return pa.schema([(ROW, pa.int64()), ("doc_id", pa.int64()),
+                      ("spans", pa.list_(pa.struct([("kind", pa.int32()), *place]))), ("entities", pa.list_(pa.string())),
+                      ("terms", pa.list_(pa.struct([("term", pa.string()), *place])))])
+
+
+def revealing_terms(scan: DataFrame, disclosure: float, smoothing: float) -> DataFrame:
+    """The terms that give an identifier away, each once."""
+    total = float(scan.count())
+    entities = scan.select(ROW, F.explode("entities").alias("entity"))
+    # Identifiers of the same texts are revealed by the same terms, so one group stands for all of them.
+    group = F.struct(F.count(F.lit(1)).alias("docs"), F.min(ROW).alias("first"), F.bit_xor(F.xxhash64(ROW)).alias("rows"))
+    groups = entities.join(entities.groupBy("entity").agg(group.alias("group")), "entity").select(ROW, "group").distinct()
+    terms = scan.select(ROW, F.explode(F.array_distinct("terms.term")).alias("term"))
+    together = terms.join(groups, ROW).groupBy("term", "group").agg(F.count(F.lit(1)).alias("both"))
+    joined = together.join(terms.groupBy("term").agg(F.count(F.lit(1)).alias("term_docs")), "term")
+    share = F.col("group.docs") / total
+    given_term = (F.col("both") + smoothing * share) / (F.col("term_docs") + smoothing)
+    revealed = F.try_divide(F.log(given_term / share), -F.log(share))
+    return joined.where(revealed >= disclosure).select("term").distinct()
 
 
 def joined_spans(spans: Column) -> Column:
@@ -146,8 +210,8 @@ def joined_spans(spans: Column) -> Column:
         ":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
 
 
-def find_personal_data(docs: DataFrame, disclosure: float = 0.95, support: int = 3, id_column: str = "doc_id",
-                       text_column: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, disclosure: float = 0.95, smoothing: float = 0.1,
+                       id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, a count per kind of identifier, ``base_sha256`` and ``spans``.
 
     ``spans`` lists ``kind:start:end`` in code points, identifiers first, then revealing terms;
@@ -155,19 +219,21 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.95, support: int =
     searched each for itself; other columns are not read.
     """
     schema = _arrow_schema()
+    folder = run_folder(docs.sparkSession, "pii")
+    size, bitmap = marked_terms(docs.select(F.col(text_column)), disclosure, smoothing, folder)
     source = docs.select(F.monotonically_increasing_id().alias(ROW), F.col(id_column).cast("long").alias("doc_id"),
                          F.col(text_column).alias("text"))
-    scan = saved(source.mapInArrow(lambda b: _scan(b, schema), SCAN), f"{run_folder(docs.sparkSession, 'pii')}/scan")
-    rows = scan.where(F.col(ROW).isNotNull())
-    near = rows.where(F.size("pairs") > 0).select(ROW, F.explode("pairs").alias("p")).select(ROW, "p.*")
+    rows = saved(source.mapInArrow(lambda b: _scan(b, schema, size, bitmap), SCAN), f"{folder}/scan")
     span = F.struct(F.lit(len(KINDS)).alias("kind"), "start", "end")
-    terms = (near.join(revealing_terms(scan, disclosure, support), ["entity", "term"])
-             .groupBy(F.col(ROW).alias("_in")).agg(F.collect_set(span).alias("terms")))
-    full = rows.join(terms, F.col(ROW) == F.col("_in"), "left")
+    # Few terms reveal anything, but frequent words can share the hash of one and would crowd a shuffle.
+    revealing = saved(revealing_terms(rows, disclosure, smoothing), f"{folder}/revealing")
+    terms = (join_small(rows.select(ROW, F.explode("terms").alias("t")).select(ROW, "t.*"), revealing, "term")
+             .groupBy(F.col(ROW).alias("_in")).agg(F.collect_list(span).alias("terms")))
+    full = rows.drop("terms").join(terms, F.col(ROW) == F.col("_in"), "left")
     kinds = F.col("spans.kind")
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}")
               for k, name in enumerate(KINDS)]
-    everything = F.concat("spans", F.coalesce("terms", F.array().cast("array<struct<kind:int,start:int,end:int>>")))
+    everything = F.concat("spans", F.coalesce("terms", F.array().cast(SPANS)))
     return full.select("doc_id", *counts, F.sha2(joined_spans(F.col("spans")), 256).alias("base_sha256"),
                        joined_spans(everything).alias("spans"))
 

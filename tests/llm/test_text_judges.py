@@ -62,6 +62,20 @@ def test_terms_that_reveal_an_identifier_are_removed(spark):
     assert clean == {"write to  at <email> about lunch", "write about lunch at noon to everyone"}
 
 
+@pytest.mark.parametrize("times", [1, 2])
+def test_terms_that_reveal_a_rare_identifier_are_removed_everywhere(spark, times):
+    # Made up: a short name, a user name and a customer number, far from an address that occurs once or twice.
+    filler = "we had lunch at noon and talked about the weather " * 5
+    rows = [(i, f"Ng alias fox77 has number 480213 {filler} q@example.org {filler} so Ng left") for i in range(times)]
+    # The second time, the name also stands in a text without the address.
+    rows += [(10, "lunch with Ng at noon")] * (times > 1)
+    others = spark.range(20, 20_000).selectExpr("id", f"'alias has number so left with {filler[:50]}'")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").union(others)
+    found = docs.where("doc_id < 20").join(pii.find_personal_data(docs), "doc_id")
+    clean = {r[0] for r in found.select(pii.sanitised("text", "spans")).collect()}
+    assert clean == {f" alias  has number  {filler} <email> {filler} so  left", *["lunch with  at noon"] * (times > 1)}
+
+
 def measured(text):
     text = text or ""
     words = WORD.findall(text)
