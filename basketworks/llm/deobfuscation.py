@@ -20,14 +20,16 @@ from pyspark.sql import functions as F
 LOOK_ALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
                "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e"}
 SWAP_COST, DROP_COST, MARK_COST, DOUBLE_COST = 1.0, 6.0, 0.5, 1.5
+# How much less likely than the best one a division into words may be, and the letters of its longest word.
+CLOSE_COST, LONGEST_SPACED = 3.0, 40
 # Letter numbers: a-z, then the accented Latin letters U+00DF to U+00FF; 0 is any other character.
 LETTERS = 64
 LETTER_OF = np.zeros(0x10000, np.int64)
 LETTER_OF[ord("a"):ord("z") + 1] = np.arange(1, 27)
 LETTER_OF[0xDF:0x100] = np.arange(27, 60)
 DISGUISED = re.compile(r"[^\W\d_].*[\W\d_]+.*[^\W\d_]|[^\W\d_]+[\d@$!|+(€]|[\d@$!|+(€]+[^\W\d_]|([^\W\d_])\1\1", re.S)
-# At least four single characters in a row, as in "w o r d".
-SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S){3,}(?!\S)")
+# At least three single characters in a row, as in "w o r d".
+SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S){2,}(?!\S)")
 
 
 def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,8 +71,38 @@ class Restorer:
         table = counts.reshape(LETTERS * LETTERS, LETTERS)
         self.cost = -np.log((table + 0.05) / (table.sum(axis=1, keepdims=True) + 0.05 * LETTERS)).astype(np.float32)
 
-    def restore(self, word: str) -> str:
-        """The most likely reading of a lower-case word without white space."""
+    def restore_spaced(self, run: str) -> list[str]:
+        """The words that a lower-case run of single characters, as in "a w o r d", can be read as.
+
+        Where the words begin is often open ("yo u" or "you"), so these are the words of all divisions
+        that are at most ``CLOSE_COST`` less likely than the best one.
+        """
+        letters = "".join(run.split())
+        if not any(map(str.isalpha, letters)):
+            return [letters]
+        letters = "".join(self.restore(letters, breaks=True).split())
+        ids = [int(LETTER_OF[min(ord(c), 0xFFFF)]) for c in letters]
+        # The model looks back two characters, so a word's cost depends only on the letter before its blank.
+        words, before = [], [0.0] + [math.inf] * len(ids)
+        for start in range(len(ids)):
+            a, b, cost = ids[start - 1] if start else 0, 0, 0.0
+            for end in range(start + 1, min(start + LONGEST_SPACED, len(ids)) + 1):
+                cost += float(self.cost[a * LETTERS + b, ids[end - 1]])
+                a, b = b, ids[end - 1]
+                whole = cost + float(self.cost[a * LETTERS + b, 0])
+                words.append((start, end, whole))
+                before[end] = min(before[end], before[start] + whole)
+        after = [math.inf] * len(ids) + [0.0]
+        for start, end, whole in reversed(words):
+            after[start] = min(after[start], whole + after[end])
+        return list({letters[start:end] for start, end, whole in words
+                     if before[start] + whole + after[end] <= before[-1] + CLOSE_COST})
+
+    def restore(self, word: str, breaks: bool = False) -> str:
+        """The most likely reading of a lower-case word without white space.
+
+        With ``breaks`` it may be several words, separated by blanks where the language model expects them.
+        """
         # Best cost and reading for each pair of last letters.
         states: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
         for i, char in enumerate(word):
@@ -83,6 +115,11 @@ class Restorer:
                     readings.append(("", 0.0 if run else DOUBLE_COST + 2))
             else:
                 readings.append(("", DROP_COST if char in LOOK_ALIKES else MARK_COST))
+            if breaks and i:
+                for (a, b), (cost, text) in list(states.items()):
+                    total = cost + float(self.cost[a * LETTERS + b, 0])
+                    if text[-1:].strip() and total < states.get((b, 0), (math.inf, ""))[0]:
+                        states[b, 0] = total, text + " "
             following: dict[tuple[int, int], tuple[float, str]] = {}
             for (a, b), (cost, text) in states.items():
                 for letter, price in readings:

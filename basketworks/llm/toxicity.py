@@ -55,9 +55,10 @@ class Words(dict):
 
     def of(self, text: str) -> list:
         text = text.lower()
-        words = text.split()
-        joined = [run.group().replace(" ", "").replace("\t", "") for run in SPACED.finditer(text)]
-        return list(map(self.__getitem__, words + joined))
+        found = list(map(self.__getitem__, text.split()))
+        for run in SPACED.finditer(text):
+            found += map(self.value, self.restorer.restore_spaced(run.group()))
+        return found
 
 
 def stems(word: str) -> list[str]:

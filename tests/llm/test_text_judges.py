@@ -129,6 +129,15 @@ def test_disguised_words_are_restored(spark):
     assert [restorer.restore(w) for w in ("stup1d", "p3rs0n", "s.t.o.r.y", "terrrrible")] == ["stupid", "person", "story", "terrible"]
 
 
+def test_words_of_spaced_runs_are_weighed(spark):
+    # Insults spelled out letter by letter, made up for the test.
+    restorer = Restorer(letter_counts(spark.createDataFrame([("you are a moron and you are an idiot or a bad sod " * 50,)], "text string")))
+    weigh = toxicity.DocumentFeatures(restorer, {"moron ": 3.0, "idiot ": 3.0, "sod ": 3.0}).of
+    for text in ("you are a m o r o n", "y o u i d i o t", "you s o d", "y o u a r e a m 0 r o n"):
+        assert max(weigh(text)) == 3.0, text
+    assert max(weigh("y o u a r e b a d")) < 3.0
+
+
 def test_toxicity_of_held_out_documents(spark):
     labels = {r.doc_id: r.toxic for r in table(spark, "sf0.1", "labels").collect() if r.toxic is not None}
     scores = [r for r in toxicity.scored_documents(spark, folder("sf0.1")).collect() if r.held_out and r.doc_id in labels]
