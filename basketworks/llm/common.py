@@ -45,16 +45,17 @@ def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(side, ROW, "left_anti").drop(ROW)
 
 
-def join_counted(rows: DataFrame, groups: DataFrame, key: str, count: str, heavy_groups: int = 5_000) -> DataFrame:
-    """Inner join of ``rows`` to ``groups``, which has one row per key with its number of rows in ``count``.
+def join_counted(rows: DataFrame, groups: DataFrame, key: str, count: str, how: str = "inner",
+                 heavy_groups: int = 5_000) -> DataFrame:
+    """Joins ``rows`` to ``groups``, which has one row per key with its number of rows in ``count``.
 
     Groups that hold more than one part in ``heavy_groups`` of all rows are few, so they are broadcast; what
     is left is shuffled and has no hot key. Both tables are read twice and should be saved ones.
     """
     total, size = groups.agg(F.coalesce(F.sum(count), F.lit(0)), F.count(F.lit(1))).first()
     if size * (24 + 16 * len(groups.columns)) <= MAX_ROW_BYTES:
-        return rows.join(F.broadcast(groups), key)
+        return rows.join(F.broadcast(groups), key, how)
     is_heavy = F.col(count) * heavy_groups > F.lit(total)
     heavy = F.broadcast(groups.where(is_heavy))
-    rest = rows.join(heavy.select(key), key, "left_anti").join(groups.where(~is_heavy), key)
+    rest = rows.join(heavy.select(key), key, "left_anti").join(groups.where(~is_heavy), key, how)
     return rows.join(heavy, key).unionByName(rest)

@@ -9,7 +9,7 @@ from itertools import combinations
 
 import pytest
 
-from basketworks.llm import exact_dedup, ngram_join
+from basketworks.llm import candidate_search, exact_dedup, minhash, ngram_join
 from basketworks.llm.components import connected_components
 from tests.llm.samples import WORD, folder, groups_of, odd_documents, table
 
@@ -62,10 +62,10 @@ def shingles(text):
     return {tuple(words[i:i + width]) for i in range(len(words) - width + 1)} if words else set()
 
 
-def expected_groups(rows):
+def expected_groups(rows, percent=75):
     sets = [(i, shingles(text)) for i, text in rows]
     edges = [(a, b) for (a, (_, s)), (b, (_, t)) in combinations(enumerate(sets), 2)
-             if s and t and min(len(s), len(t)) * 100 >= 75 * max(len(s), len(t)) and 100 * len(s & t) >= 75 * len(s | t)]
+             if s and t and min(len(s), len(t)) * 100 >= percent * max(len(s), len(t)) and 100 * len(s & t) >= percent * len(s | t)]
     group = groups_of(edges, range(len(sets)))
     least = defaultdict(list)
     for n, (doc_id, _) in enumerate(sets):
@@ -74,18 +74,38 @@ def expected_groups(rows):
     return sorted(((i, len(s), smallest[group[n]]) for n, (i, s) in enumerate(sets)), key=str)
 
 
-@pytest.mark.parametrize("block", [1_000_000, 50])
-def test_near_copies(spark, monkeypatch, block):
-    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", block)
-    docs = odd_documents(spark)
-    found = sorted(map(tuple, ngram_join.ngram_groups(docs).collect()), key=str)
+def edited_copies(spark, rows=120):
+    """Made-up texts that are linked to some others of their kind and not to all, after one another."""
+    draw = random.Random(8)
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(words)]
+    while len(texts) < rows:
+        copy = draw.choice(texts).split()
+        for _ in range(draw.choice([0, 1, 1, 2])):
+            copy[draw.randrange(60)] = f"x{draw.randrange(1000)}"
+        texts.append(" ".join(copy))
+    return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+
+@pytest.mark.parametrize("block, exact", [(1_000_000, True), (300, False)])
+def test_near_copies(spark, monkeypatch, block, exact):
+    monkeypatch.setattr(candidate_search, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(candidate_search, "PIVOTS", 2)
+    docs = odd_documents(spark).select("doc_id", "text", "key").union(edited_copies(spark).selectExpr("doc_id + 100", "text", "1"))
+    found = sorted(map(tuple, ngram_join.ngram_groups(docs, exact=exact).collect()), key=str)
     assert found == expected_groups(rows_of(docs))
+    found = minhash.minhash_groups(docs).collect()
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found), key=str) == expected_groups(rows_of(docs), 85)
+    assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
 def test_near_copies_of_a_table(spark):
     docs = table(spark, "sf0.01", "documents")
     found = sorted(map(tuple, ngram_join.ngram_groups(docs).collect()), key=str)
     assert found == expected_groups(rows_of(docs))
+    found = sorted(map(tuple, minhash.minhash_groups(docs).drop("kept").collect()), key=str)
+    assert found == expected_groups(rows_of(docs), 85)
+    assert minhash.minhash_groups(docs.limit(0)).count() == 0
 
 
 def test_dropping_near_copies(spark):
