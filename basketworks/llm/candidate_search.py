@@ -19,7 +19,7 @@ from basketworks.llm.common import MAX_ROW_BYTES, join_counted, saved
 from basketworks.llm.components import connected_components
 from basketworks.operators.joins import broadcast_if_small
 
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 500_000
 PIVOTS = 32
 
 

@@ -36,7 +36,7 @@ from basketworks.sources.tables import read_table
 
 UNIT = 8  # tokens per length class
 END_ID = 1
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
 # The vocabulary writes a byte as the Latin-1 character of its number if that is visible, and the other
 # bytes, in order, as the characters from 256 on.
 HIDDEN_BYTES = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
@@ -80,6 +80,10 @@ class WordTokenizer(dict):
             self[word] = ids
         return ids
 
+    def forget(self) -> None:
+        self.clear()
+        self.before = {}
+
     def _tokenised(self, word: bytes) -> bytes:
         text = word.decode()
         # Letters alone are one piece to the vocabulary and need no splitting first.
@@ -88,7 +92,7 @@ class WordTokenizer(dict):
             letters = text.lower().encode().decode("latin-1").translate(BYTE_NAMES)
         if letters:
             return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
-        if text[-1:] in (".", ",") and text[:-1].isalpha():
+        if text[-1:] in (".", ",") and text[:-1].isalpha() and not set(text) & SPECIAL_CASE:
             return self[word[:-1]] + self[word[-1:]]
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
@@ -133,6 +137,8 @@ def _cut(batches: Iterator[pa.RecordBatch], path: str, seq_len: int, keep_ids: b
                     rows, held = [], 0
     if rows:
         yield batch_of(rows)
+    # The next task may be of another kind; the tokenizer itself is small.
+    tokenizer.forget()
 
 
 def best_pattern(price: np.ndarray, capacity: int) -> np.ndarray:
