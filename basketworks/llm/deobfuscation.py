@@ -22,12 +22,15 @@ LOOK_ALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 SWAP_COST, DROP_COST, MARK_COST, DOUBLE_COST = 1.0, 6.0, 0.5, 1.5
 # How much less likely than the best one a division into words may be, and the letters of its longest word.
 CLOSE_COST, LONGEST_SPACED = 3.0, 40
+# Characters after which a long word's reading so far is settled, and letters of a spaced run read at once.
+SETTLED, SPACED_TOGETHER = 64, 400
 # Letter numbers: a-z, then the accented Latin letters U+00DF to U+00FF; 0 is any other character.
 LETTERS = 64
 LETTER_OF = np.zeros(0x10000, np.int64)
 LETTER_OF[ord("a"):ord("z") + 1] = np.arange(1, 27)
 LETTER_OF[0xDF:0x100] = np.arange(27, 60)
-DISGUISED = re.compile(r"[^\W\d_].*[\W\d_]+.*[^\W\d_]|[^\W\d_]+[\d@$!|+(€]|[\d@$!|+(€]+[^\W\d_]|([^\W\d_])\1\1", re.S)
+# A letter, marks and a letter; a letter beside a look-alike; or three equal letters. One pass finds any of them.
+DISGUISED = re.compile(r"[^\W\d_][\W\d_]++[^\W\d_]|[^\W\d_][\d@$!|+(€]|[\d@$!|+(€][^\W\d_]|([^\W\d_])\1\1")
 # At least three single characters in a row, as in "w o r d".
 SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S){2,}(?!\S)")
 
@@ -75,9 +78,14 @@ class Restorer:
         """The words that a lower-case run of single characters, as in "a w o r d", can be read as.
 
         Where the words begin is often open ("yo u" or "you"), so these are the words of all divisions
-        that are at most ``CLOSE_COST`` less likely than the best one.
+        that are at most ``CLOSE_COST`` less likely than the best one. A long run is read in parts that overlap
+        by a word of ``LONGEST_SPACED`` letters, the longest that is found.
         """
         letters = "".join(run.split())
+        step = SPACED_TOGETHER - LONGEST_SPACED
+        if len(letters) > SPACED_TOGETHER:
+            return list({word for start in range(0, len(letters) - LONGEST_SPACED, step)
+                         for word in self.restore_spaced(letters[start:start + SPACED_TOGETHER])})
         if not any(map(str.isalpha, letters)):
             return [letters]
         letters = "".join(self.restore(letters, breaks=True).split())
@@ -101,8 +109,10 @@ class Restorer:
     def restore(self, word: str, breaks: bool = False) -> str:
         """The most likely reading of a lower-case word without white space.
 
-        With ``breaks`` it may be several words, separated by blanks where the language model expects them.
+        With ``breaks`` it may be several words, separated by blanks where the language model expects them. The time
+        grows with the length: every ``SETTLED`` characters, the best reading so far is final.
         """
+        settled = []
         # Best cost and reading for each pair of last letters.
         states: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
         for i, char in enumerate(word):
@@ -130,4 +140,9 @@ class Restorer:
                     if total < following.get(key, (math.inf, ""))[0]:
                         following[key] = total, text + letter
             states = following
-        return min((cost + float(self.cost[a * LETTERS + b, 0]), text) for (a, b), (cost, text) in states.items())[1]
+            if i % SETTLED == SETTLED - 1:
+                ends, (cost, text) = min(states.items(), key=lambda s: s[1])
+                settled.append(text[:-1])
+                states = {ends: (cost, text[-1:])}
+        return "".join(settled) + min((cost + float(self.cost[a * LETTERS + b, 0]), text)
+                                      for (a, b), (cost, text) in states.items())[1]

@@ -28,7 +28,8 @@ from basketworks.sources.tables import read_table
 MARKS = ".,;:!?\"'()[]{}<>*#$%&|~_-+=/\\"
 STEM_LENGTHS = range(3, 10)
 LEVELS = (1.0, 2.0, 3.0, 4.0)
-CACHED_WORDS = 300_000
+# Words that a task remembers, and the longest of them.
+CACHED_WORDS, LONGEST_CACHED = 100_000, 60
 
 
 class Words(dict):
@@ -50,7 +51,9 @@ class Words(dict):
     def __missing__(self, word: str):
         if len(self) >= CACHED_WORDS:
             self.clear()
-        found = self[word] = self.value(self.restored(word))
+        found = self.value(self.restored(word))
+        if len(word) <= LONGEST_CACHED:
+            self[word] = found
         return found
 
     def of(self, text: str) -> list:
@@ -131,13 +134,18 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int
 
 
 class ToxicityModel:
-    """Fitted models; ``score`` applies them to any documents."""
+    """Fitted models; ``score`` applies them to any documents.
 
-    def __init__(self, restorer: Restorer, weights: dict[str, float], beta: np.ndarray):
-        self.restorer, self.weights, self.beta = restorer, weights, beta
+    Where labels of one kind are missing there is nothing to learn, and every document has the score ``fixed``.
+    """
+
+    def __init__(self, restorer: Restorer, weights: dict[str, float], beta: np.ndarray, fixed: float | None = None):
+        self.restorer, self.weights, self.beta, self.fixed = restorer, weights, beta, fixed
 
     def score(self, text: Column) -> Column:
         """A score from 0 to 1. A NULL text scores like an empty one."""
+        if self.fixed is not None:
+            return F.lit(self.fixed)
         restorer, weights, beta = self.restorer, self.weights, self.beta
 
         @F.pandas_udf("double")
@@ -158,13 +166,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 30_000)
     """Fits the models. Labels that are NULL, held out or without a document are left out.
 
     Where an id is labelled twice, toxic wins. Without toxic or without other labels, every document
-    gets the share of toxic labels as its score.
+    gets the share of toxic labels as its score, and 0 if there are no labels.
     """
-    restorer = Restorer(letter_counts(docs))
     known = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     labelled = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
+    kinds = dict(labelled.groupBy("toxic").count().collect())
+    restorer = Restorer(letter_counts(docs))
+    if len(kinds) < 2:
+        return ToxicityModel(restorer, {}, np.zeros(0), fixed=float(next(iter(kinds), 0)))
     # A checksum apart from the held-out one splits the rows between the two models.
     for_words = F.pmod(F.xxhash64(F.lit(3), F.col("doc_id")), F.lit(10)) < 6
     weights = stem_weights(labelled.where(for_words), restorer)
@@ -187,5 +198,9 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``, with all their columns."""
-    return docs.where(fit_toxicity(docs, labels).score(F.col("text")) < threshold)
+    """The rows of ``docs`` that score below ``threshold``, with all their columns.
+
+    Where there are no labels of both kinds, nothing tells toxic documents apart and all rows stay.
+    """
+    model = fit_toxicity(docs, labels)
+    return docs if model.fixed is not None else docs.where(model.score(F.col("text")) < threshold)
