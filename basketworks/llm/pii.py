@@ -6,8 +6,10 @@ identifier is their pointwise mutual information over all documents, as a part o
 identifier itself carries: 1 means that the term always comes with it. Terms at or above ``disclosure``
 become spans of their own, wherever they occur, also in texts that do not have the identifier.
 
-Most identifiers occur once or twice, so the estimate is smoothed: to the texts that have a term,
-``smoothing`` texts are added in which the identifier is as frequent as everywhere. The first pass over the
+Most identifiers occur once or twice, and so do most words, by chance in the same text. What a rare term reveals is
+therefore judged by its form as well: one more text is added to those that have it, with the identifier if the term is
+written like a name or holds digits, and without it if it is a plain word. And however large the corpus, the
+identifier must be in at least the part ``certainty`` of these texts. The first pass over the
 texts counts terms and marks those that may reveal something in a bitmap of hashes; the second collects
 all occurrences of the marked ones, from which the estimates are made.
 """
@@ -25,8 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from basketworks.llm.common import ROW, saved
-from basketworks.operators.joins import join_small
+from basketworks.llm.common import MAX_ROW_BYTES, ROW, saved
+from basketworks.operators.joins import broadcast_if_small
 from basketworks.session import run_folder
 from basketworks.sources.tables import read_table
 
@@ -43,7 +45,7 @@ HELD_TERMS = 200_000
 # The bitmap of marked terms: bits per row of it, bits per term, and its greatest size.
 ROW_BITS, TERM_BITS, MAX_BITS = 32_768, 64, 2 ** 28
 SPANS = "array<struct<kind:int,start:int,end:int>>"
-SCAN = f"_row long, doc_id long, spans {SPANS}, entities array<string>, terms array<struct<term:string,start:int,end:int>>"
+SCAN = f"_row long, doc_id long, spans {SPANS}, entities array<string>, terms array<struct<term:string,start:int,end:int,named:boolean>>"
 
 
 
@@ -71,7 +73,7 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
     """``(kind, start, end)`` of every identifier, by kind and place."""
     found = [(0, start, end) for start, end in emails(text)]
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m.group().split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m.group().split("."))):
             found.append((1, *m.span()))
     for m in CARD.finditer(text):
         digits = m.group().replace(" ", "").replace("-", "")
@@ -134,7 +136,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
-def marked_terms(texts: DataFrame, disclosure: float, smoothing: float, folder: str) -> tuple[int, dict[int, bytes]]:
+def marked_terms(texts: DataFrame, disclosure: float, certainty: float, folder: str) -> tuple[int, dict[int, bytes]]:
     """Size and rows of a bitmap with the hashes of all terms that may reveal an identifier.
 
     No identifier is in more of a term's texts than have any identifier, which rules out most terms.
@@ -145,8 +147,8 @@ def marked_terms(texts: DataFrame, disclosure: float, smoothing: float, folder:
     total = summed.where("term = ''").select("docs").first()
     if not total:
         return ROW_BITS, {}
-    highest = (F.col("near") + smoothing) / (F.col("docs") + smoothing)
-    marked = summed.where((F.col("term") != "") & (highest >= float(total[0]) ** (disclosure - 1)))
+    highest = (F.col("near") + 1) / (F.col("docs") + 1)
+    marked = summed.where((F.col("term") != "") & (highest >= max(certainty, float(total[0]) ** (disclosure - 1))))
     size = ROW_BITS
     wanted = min(marked.count() * TERM_BITS, MAX_BITS)
     while size < wanted:
@@ -157,6 +159,14 @@ def marked_terms(texts: DataFrame, disclosure: float, smoothing: float, folder:
     return size, {r.row: bytes(r.bits) for r in rows.collect()}
 
 
+def is_name(text: str, start: int, end: int) -> bool:
+    """Whether a term is written like a name or number: with a digit, or with a capital that no sentence begins with."""
+    if text[start].isupper():
+        before = text[max(0, start - 4):start].rstrip(" \"'(")
+        return bool(before) and before[-1] not in ".!?:;\n\r\t"
+    return any(map(str.isdigit, text[start:end]))
+
+
 def _scan(batches: Iterator[pa.RecordBatch], schema: pa.Schema, size: int,
           bitmap: dict[int, bytes]) -> Iterator[pa.RecordBatch]:
     def is_marked(term: str) -> bool:
@@ -174,7 +184,9 @@ def _scan(batches: Iterator[pa.RecordBatch], schema: pa.Schema, size: int,
             marked = []
             if any(map(has_marked.__getitem__, set(rest.split()))):
                 places = ((m.group().lower(), *m.span()) for m in TERM.finditer(rest))
-                marked = [dict(zip(("term", "start", "end"), p)) for p in places if is_marked(p[0])]
+                places = [p for p in places if is_marked(p[0])]
+                names = {term for term, *place in places if is_name(rest, *place)}
+                marked = [dict(zip(("term", "start", "end", "named"), (*p, p[0] in names))) for p in places]
             terms.append(marked)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), *map(pa.array, (spans, entities, terms), schema.types[2:])], schema=schema)
@@ -184,23 +196,25 @@ def _arrow_schema() -> pa.Schema:
     place = [("start", pa.int32()), ("end", pa.int32())]
     return pa.schema([(ROW, pa.int64()), ("doc_id", pa.int64()),
                       ("spans", pa.list_(pa.struct([("kind", pa.int32()), *place]))), ("entities", pa.list_(pa.string())),
-                      ("terms", pa.list_(pa.struct([("term", pa.string()), *place])))])
+                      ("terms", pa.list_(pa.struct([("term", pa.string()), *place, ("named", pa.bool_())])))])
 
 
-def revealing_terms(scan: DataFrame, disclosure: float, smoothing: float) -> DataFrame:
+def revealing_terms(scan: DataFrame, disclosure: float, certainty: float) -> DataFrame:
     """The terms that give an identifier away, each once."""
     total = float(scan.count())
     entities = scan.select(ROW, F.explode("entities").alias("entity"))
     # Identifiers of the same texts are revealed by the same terms, so one group stands for all of them.
     group = F.struct(F.count(F.lit(1)).alias("docs"), F.min(ROW).alias("first"), F.bit_xor(F.xxhash64(ROW)).alias("rows"))
     groups = entities.join(entities.groupBy("entity").agg(group.alias("group")), "entity").select(ROW, "group").distinct()
-    terms = scan.select(ROW, F.explode(F.array_distinct("terms.term")).alias("term"))
+    each = F.array_distinct(F.transform("terms", lambda t: F.struct(t["term"].alias("term"), t["named"].alias("named"))))
+    terms = scan.select(ROW, F.inline(each))
     together = terms.join(groups, ROW).groupBy("term", "group").agg(F.count(F.lit(1)).alias("both"))
-    joined = together.join(terms.groupBy("term").agg(F.count(F.lit(1)).alias("term_docs")), "term")
+    joined = together.join(terms.groupBy("term").agg(
+        F.count(F.lit(1)).alias("term_docs"), F.bool_or("named").cast("int").alias("named")), "term")
     share = F.col("group.docs") / total
-    given_term = (F.col("both") + smoothing * share) / (F.col("term_docs") + smoothing)
+    given_term = (F.col("both") + F.col("named")) / (F.col("term_docs") + 1)
     revealed = F.try_divide(F.log(given_term / share), -F.log(share))
-    return joined.where(revealed >= disclosure).select("term").distinct()
+    return joined.where((revealed >= disclosure) & (given_term >= certainty)).select("term").distinct()
 
 
 def joined_spans(spans: Column) -> Column:
@@ -210,24 +224,25 @@ def joined_spans(spans: Column) -> Column:
         ":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
 
 
-def find_personal_data(docs: DataFrame, disclosure: float = 0.95, smoothing: float = 0.1,
+def find_personal_data(docs: DataFrame, disclosure: float = 0.95, certainty: float = 0.7,
                        id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, a count per kind of identifier, ``base_sha256`` and ``spans``.
 
     ``spans`` lists ``kind:start:end`` in code points, identifiers first, then revealing terms;
     ``base_sha256`` is the SHA-256 of the list without terms. A NULL text has none. Repeated rows are
-    searched each for itself; other columns are not read.
+    searched each for itself; other columns are not read, whatever their names. No rows give no rows.
     """
     schema = _arrow_schema()
     folder = run_folder(docs.sparkSession, "pii")
-    size, bitmap = marked_terms(docs.select(F.col(text_column)), disclosure, smoothing, folder)
+    size, bitmap = marked_terms(docs.select(F.col(text_column)), disclosure, certainty, folder)
     source = docs.select(F.monotonically_increasing_id().alias(ROW), F.col(id_column).cast("long").alias("doc_id"),
                          F.col(text_column).alias("text"))
     rows = saved(source.mapInArrow(lambda b: _scan(b, schema, size, bitmap), SCAN), f"{folder}/scan")
     span = F.struct(F.lit(len(KINDS)).alias("kind"), "start", "end")
     # Few terms reveal anything, but frequent words can share the hash of one and would crowd a shuffle.
-    revealing = saved(revealing_terms(rows, disclosure, smoothing), f"{folder}/revealing")
-    terms = (join_small(rows.select(ROW, F.explode("terms").alias("t")).select(ROW, "t.*"), revealing, "term")
+    revealing = saved(revealing_terms(rows, disclosure, certainty), f"{folder}/revealing")
+    terms = (rows.select(ROW, F.explode("terms").alias("t")).select(ROW, "t.*")
+             .join(broadcast_if_small(revealing, 1_000_000, MAX_ROW_BYTES), "term")
              .groupBy(F.col(ROW).alias("_in")).agg(F.collect_list(span).alias("terms")))
     full = rows.drop("terms").join(terms, F.col(ROW) == F.col("_in"), "left")
     kinds = F.col("spans.kind")

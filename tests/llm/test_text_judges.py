@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from basketworks.llm import pii, quality, toxicity, url_filter
@@ -17,7 +19,7 @@ PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 # Made up for the tests; none belongs to anyone.
 PRIVATE = ["a@b.co x.y@z c@d..e f@g.h.i@j.k", "1.2.3.4.5.6.7.8 300.1.1.1 01.002.3.4 1.2.3", "4111 1111-1111 1111, 4111111111111112",
-           "+1 (202) 555-0100 +12 +49.30.1234567890123 ++1 222 3333", "@@ a@ @b.c é@ü.de 😀 q@r.st", "4" * 40 + " 1.1.1." + "9" * 5000,
+           "+1 (202) 555-0100 +12 +49.30.1234567890123 ++1 222 3333", "@@ a@ @b.c é@ü.de 😀 q@r.st", "4" * 40 + " 1.1.1." + "9" * 5000, "1.1.1." + "0" * 5000 + " 1.1.1." + "0" * 5000 + "7 1.2.3.0256",
            None, ""]
 
 
@@ -28,7 +30,7 @@ def luhn(digits):
 
 def valid(kind, found):
     digits = re.sub("[^0-9]", "", found)
-    return {"email": lambda: True, "ip": lambda: all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in found.split(".")),
+    return {"email": lambda: True, "ip": lambda: all(len(p.lstrip("0")) < 4 and int(p[-9:]) <= 255 for p in found.split(".")),
             "card": lambda: 16 <= len(digits) <= 19 and luhn(digits), "phone": lambda: 8 <= len(digits) <= 15}[kind]()
 
 
@@ -66,14 +68,15 @@ def test_terms_that_reveal_an_identifier_are_removed(spark):
 def test_terms_that_reveal_a_rare_identifier_are_removed_everywhere(spark, times):
     # Made up: a short name, a user name and a customer number, far from an address that occurs once or twice.
     filler = "we had lunch at noon and talked about the weather " * 5
-    rows = [(i, f"Ng alias fox77 has number 480213 {filler} q@example.org {filler} so Ng left") for i in range(times)]
+    # A plain word that happens to stand there alone stays.
+    rows = [(i, f"Ng alias fox77 has number 480213 {filler} q@example.org {filler} so Ng left oddly") for i in range(times)]
     # The second time, the name also stands in a text without the address.
     rows += [(10, "lunch with Ng at noon")] * (times > 1)
     others = spark.range(20, 20_000).selectExpr("id", f"'alias has number so left with {filler[:50]}'")
     docs = spark.createDataFrame(rows, "doc_id long, text string").union(others)
     found = docs.where("doc_id < 20").join(pii.find_personal_data(docs), "doc_id")
     clean = {r[0] for r in found.select(pii.sanitised("text", "spans")).collect()}
-    assert clean == {f" alias  has number  {filler} <email> {filler} so  left", *["lunch with  at noon"] * (times > 1)}
+    assert clean == {f" alias  has number  {filler} <email> {filler} so  left oddly", *["lunch with  at noon"] * (times > 1)}
 
 
 def measured(text):
@@ -152,4 +155,19 @@ def test_toxicity_without_labels_or_rows(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     model = toxicity.fit_toxicity(docs, labels)
     assert all(0 <= r[0] <= 1 for r in docs.select(model.score(docs.text)).collect())
+    assert {r[0] for r in docs.select(model.score(docs.text)).collect()} == {0.0}
     assert toxicity.drop_toxic(docs.limit(0), labels).count() == 0
+    assert toxicity.drop_toxic(docs, labels).count() == docs.count()
+    toxic = spark.createDataFrame([(i, 1) for i in range(1, 9)], "doc_id long, toxic int")
+    assert toxicity.fit_toxicity(docs, toxic).fixed == 1.0 and toxicity.drop_toxic(docs, toxic).count() == docs.count()
+
+
+def test_very_long_words_are_read_in_one_pass():
+    # Made-up words of a million characters.
+    size = 1_000_000
+    weigh = toxicity.DocumentFeatures(Restorer(np.ones(64 ** 3)), {"idiot ": 3.0}).of
+    start = time.perf_counter()
+    for word in ("ab" * (size // 2), "1" * size, "x" + "1" * size, "漢字" * (size // 2), "x" + "." * size):
+        assert max(weigh(f"{word} idiot")) == 3.0
+    assert max(weigh(" ".join("ab" * 20_000))[:-1]) < 3.0
+    assert time.perf_counter() - start < 120
