@@ -3,78 +3,81 @@
 Texts are equal when they are identical after lower-casing A-Z. The index is built in three steps:
 
 1. Every row is written to a segment with its normalised text, a 64-bit key and a SHA-256 digest.
-2. Rows whose key occurs more than once form chains. Each chain's texts are compared byte for byte
-   by grouping on the text itself; copies are combined in every task first, so a text that a third
-   of all rows share crosses the network once per task.
-3. A directory over the leading key bits doubles until no bucket holds more than ``capacity``
-   chain entries. Each bucket is a key range that one owner task writes in key order.
+2. A directory over the leading bits of all repeated keys doubles until no bucket holds more than ``capacity``
+   keys. Each bucket is a range of keys with one owner task.
+3. The owner chains the texts of each key and compares them byte for byte. Copies are combined in every task
+   before, so a text that a third of all rows share does not crowd its owner.
 
-Lookups join rows to the index by key and digest. Everything runs in built-in Spark expressions.
+A lookup goes through the directory to a bucket, a key and the link of its chain with the row's text. Everything runs in
+built-in Spark expressions.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketworks.llm.common import MAX_ROW_BYTES, ROW, lower_ascii, numbered, saved, text_of, without_rows
-from basketworks.operators.joins import broadcast_if_small
+from basketworks.llm.common import ROW, join_counted, lower_ascii, numbered, saved, text_of, without_rows
 from basketworks.session import run_folder
 from basketworks.sources.tables import read_table
 
-BUCKET_ENTRIES = 1_000_000
+BUCKET_ENTRIES = 100_000
+# The directory has at most 2 ** MAX_DEPTH slots.
+MAX_DEPTH = 16
+
 
+def _slot(depth: int) -> Column:
+    """The directory slot of a key: its leading ``depth`` bits."""
+    return F.shiftrightunsigned("key", 64 - depth).cast("int") if depth else F.lit(0)
 
-def directory_starts(counts: dict[int, int], depth: int, capacity: int) -> list[int]:
-    """First directory slot of every bucket, in order.
 
-    ``counts`` holds the entries per slot of a directory of ``2 ** depth`` slots. Starting from one
-    bucket, an overfull bucket splits in two on its next key bit, until it fits or has one slot.
+def key_directory(keys: DataFrame, capacity: int, max_depth: int = MAX_DEPTH) -> list[int]:
+    """The bucket of every slot of an extendible-hash directory over ``keys``.
+
+    The directory begins with one slot. While a bucket holds more than ``capacity`` keys, the directory doubles and that
+    bucket's keys are divided by their next bit; other buckets stay whole and are found from several slots.
+    """
+    depth, buckets = 0, [0]
+    while depth < max_depth:
+        counts = {row[0]: row[1] for row in keys.groupBy(_slot(depth).alias("slot")).count().collect()}
+        held: dict[int, int] = {}
+        for slot, bucket in enumerate(buckets):
+            held[bucket] = held.get(bucket, 0) + counts.get(slot, 0)
+        if max(held.values()) <= capacity:
+            break
+        depth += 1
+        doubled: list[int] = []
+        for slot, bucket in enumerate(buckets):
+            first = 0 if not doubled else doubled[-1] + (slot == 0 or buckets[slot - 1] != bucket)
+            doubled += [first, first + (held[bucket] > capacity)]
+        buckets = doubled
+    return buckets
+
+
+def with_bucket(rows: DataFrame, directory: list[int]) -> DataFrame:
+    """``rows`` with the bucket that the directory names for their key."""
+    depth = len(directory).bit_length() - 1
+    return rows.withColumn("bucket", F.element_at(F.lit(directory), _slot(depth) + 1))
+
+
+def build_index(segment: DataFrame, path: str, capacity: int = BUCKET_ENTRIES) -> tuple[DataFrame, list[int]]:
+    """Writes the index of all repeated keys and returns it with its directory.
+
+    Every task first combines the copies it has, so a text that very many rows share reaches its owner a few times only.
+    The owner of a bucket chains the different texts of a key: ``bucket, key, link, text_sha256, keep_id, keep_row, copies``.
     """
-    slots = 2 ** depth
-    total = [0] * (slots + 1)
-    for slot in range(slots):
-        total[slot + 1] = total[slot] + counts.get(slot, 0)
-    starts, open_ranges = [], [(0, slots)]
-    while open_ranges:
-        low, high = open_ranges.pop()
-        if total[high] - total[low] > capacity and high - low > 1:
-            middle = (low + high) // 2
-            open_ranges += [(middle, high), (low, middle)]
-        else:
-            starts.append(low)
-    return starts
-
-
-def with_buckets(entries: DataFrame, capacity: int) -> DataFrame:
-    """``entries`` with the bucket that owns each key."""
-    rows = entries.count()
-    # Eight slots per expected bucket leave room for uneven splits.
-    depth = max(1, math.ceil(math.log2(max(1, rows / capacity)))) + 3
-    slot: Column = F.shiftrightunsigned("key", 64 - depth)
-    counts = {r[0]: r[1] for r in entries.groupBy(slot.alias("slot")).count().collect()}
-    bucket_of, bucket = [], -1
-    starts = set(directory_starts(counts, depth, capacity))
-    for s in range(2 ** depth):
-        bucket += s in starts
-        bucket_of.append(bucket)
-    directory = F.lit(bucket_of)
-    return entries.withColumn("bucket", F.element_at(directory, slot.cast("int") + 1))
-
-
-def build_index(segment: DataFrame, path: str, capacity: int = BUCKET_ENTRIES) -> DataFrame:
-    """Writes the index of all repeated texts: ``bucket, key, text_sha256, keep_id, keep_row, copies``."""
-    shared_keys = segment.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    side = broadcast_if_small(shared_keys, max_rows=4_000_000, max_bytes=2 * MAX_ROW_BYTES)
-    chained = segment.join(side, "key", "left_semi")
+    shared = saved(segment.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), f"{path}/keys")
+    directory = key_directory(shared, capacity)
+    rows = with_bucket(join_counted(segment, shared, "key", "n"), directory)
     best = F.max(F.struct("doc_id", ROW)).alias("best")
-    entries = (chained.groupBy("key", "norm").agg(best, F.count(F.lit(1)).alias("copies"))
-               .select("key", F.sha2("norm", 256).alias("text_sha256"), F.col("best.doc_id").alias("keep_id"),
-                       F.col(f"best.{ROW}").alias("keep_row"), "copies"))
-    entries = with_buckets(saved(entries, f"{path}/entries"), capacity)
-    return saved(entries.repartition("bucket").sortWithinPartitions("bucket", "key"), f"{path}/index")
+    combined = rows.groupBy("bucket", "key", "norm", (F.col(ROW) % 16).alias("_part")).agg(best, F.count(F.lit(1)).alias("copies"))
+    # Grouping by the text itself compares the bytes; all texts of a key meet in the task that owns its bucket.
+    owned = (combined.repartition("bucket").groupBy("bucket", "key", "norm")
+             .agg(F.max("best").alias("best"), F.sum("copies").alias("copies")))
+    chain = Window.partitionBy("bucket", "key").orderBy("norm")
+    entries = owned.select("bucket", "key", F.row_number().over(chain).alias("link"), F.sha2("norm", 256).alias("text_sha256"),
+                           F.col("best.doc_id").alias("keep_id"), F.col(f"best.{ROW}").alias("keep_row"), "copies")
+    return saved(entries.sortWithinPartitions("bucket", "key", "link"), f"{path}/index"), directory
 
 
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -91,8 +94,12 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     segment = saved(docs.select(row.alias(ROW), F.col(id_column).alias("doc_id"), norm.alias("norm"))
                     .select("*", F.xxhash64("norm").alias("key"), F.sha2("norm", 256).alias("text_sha256")),
                     f"{folder}/segment")
-    index = build_index(segment, folder, capacity).drop("bucket")
-    found = segment.select(ROW, "doc_id", "key", "text_sha256").join(index, ["key", "text_sha256"], "left")
+    index, directory = build_index(segment, folder, capacity)
+    # A lookup goes to the key's bucket and then to the link of its chain with the same text.
+    place = F.struct("bucket", "key", "text_sha256").alias("place")
+    rows = with_bucket(segment.select(ROW, "doc_id", "key", "text_sha256"), directory)
+    found = join_counted(rows.select(ROW, "doc_id", "text_sha256", place), index.select(place, "keep_id", "keep_row", "copies"),
+                         "place", "copies", "left")
     alone = F.col("copies").isNull()
     return found.select("doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
                         F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),

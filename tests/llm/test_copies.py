@@ -39,6 +39,16 @@ def test_exact_copies(spark, capacity):
         assert [r.doc_id for r in rows if r.kept] == [best]
 
 
+def test_directory_doubles_only_where_keys_crowd(spark):
+    # Six keys share their first three bits, one key lies in the other half.
+    keys = spark.createDataFrame([(k,) for k in range(6)] + [(-1,)], "key long").selectExpr("key << 58 AS key")
+    directory = exact_dedup.key_directory(keys, capacity=2)
+    assert len(directory) > 8 and len(set(directory)) < len(directory) and directory == sorted(directory)
+    held = exact_dedup.with_bucket(keys, directory).groupBy("bucket").count().collect()
+    assert len(held) > 3 and max(r["count"] for r in held) <= 2
+    assert exact_dedup.key_directory(keys, capacity=7) == [0]
+
+
 def test_exact_copies_of_a_table(spark):
     import duckdb
     con = duckdb.connect()
