@@ -68,9 +68,12 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, seed:
                 text_column: str = "text") -> DataFrame:
     """``docs`` with each row repeated as often as drawn, in random order, and ``copy_no`` from 1.
 
+    A ``copy_no`` of an earlier mixing is replaced.
+
     A NULL source is a source of its own, a NULL or empty text counts as one character, and rows
     that repeat an id and text are drawn alike. No rows give no rows.
     """
+    docs = docs.drop("copy_no")
     rates = repetition_rates(docs, weights, temperature, source_column, text_column)
     draws = F.greatest(F.lit(1), F.ceil(F.col("rate") / F.lit(MAX_MEAN))).cast("int")
     tables = rates.select(F.col("mix_source").alias("_mix_source"), draws.alias("_draws"),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketworks.llm.common import SPACES, saved, text_of
+from basketworks.session import run_folder
 from basketworks.sources.tables import read_table
 
 SPACE_RUN = r"[\x20\x09-\x0D]+"
@@ -121,7 +122,18 @@ def rule_ablation(ledger: DataFrame, policy: str) -> DataFrame:
 
 
 def judged_documents(spark: SparkSession, data_dir: str, policy: str = "v1") -> DataFrame:
-    """Every document's measurements and whether it passes the policy."""
-    ledger = rule_ledger(read_table(spark, data_dir, "documents"))
+    """Every document's measurements and whether it passes the policy.
+
+    ``sole_failure_docs`` tells for a rejected document how many are rejected, like it, by its only failed rule: as
+    many would come back if the policy dropped that rule. It is NULL for others.
+    """
+    ledger = stored_ledger(read_table(spark, data_dir, "documents"), f"{run_folder(spark, 'quality')}/ledger")
+    # One row per rule of the policy.
+    counts = {row.rule: row.only_this for row in rule_ablation(ledger, policy).collect()}
+    failed = F.col("fail_bits").bitwiseAND(F.lit(policy_mask(POLICIES[policy])))
+    alone = F.lit(None).cast("long")
+    for rule, docs in counts.items():
+        alone = F.when(failed == policy_mask([rule]), F.lit(docs)).otherwise(alone)
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         (~passes("base")).alias("base_failed"), passes(policy).alias("kept"), "fail_bits")
+                         (~passes("base")).alias("base_failed"), passes(policy).alias("kept"), "fail_bits",
+                         alone.alias("sole_failure_docs"))

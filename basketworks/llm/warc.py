@@ -16,6 +16,7 @@ from basketworks.session import run_folder
 from basketworks.sources.tables import read_table
 
 MIN_REVISIT = 100
+RECORD_END = b"\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -92,13 +93,25 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def warc_records(archive: DataFrame) -> DataFrame:
-    """The exact bytes of every record of a read archive, as they would stand in a WARC file."""
+    """The exact bytes of every record of a read archive, as they would stand in a WARC file.
+
+    A revisit record has no payload of its own; ``payload`` is that of the record it refers to.
+    """
     body = F.when(F.col("record_type") == "response", F.col("payload")).otherwise(F.lit(b""))
-    return archive.select("page_id", F.concat(F.col("header").cast("binary"), body,
-                                              F.lit(b"\r\n\r\n")).alias("record"))
+    return archive.select("page_id", "record_type", "refers_to", "payload", "header", F.concat(
+        F.col("header").cast("binary"), body, F.lit(RECORD_END)).alias("record"))
+
+
+def full_payload(record: Column, header: Column, payload: Column) -> Column:
+    """The page that a record stands for: the bytes after its header or, for a revisit, the payload it refers to."""
+    size = F.octet_length(record) - F.octet_length(header) - len(RECORD_END)
+    return F.when(F.col("record_type") == "revisit", payload).otherwise(F.substring(record, F.octet_length(header) + 1, size))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archives all pages and lists the records read back."""
+    """Archives all pages, rebuilds their records and lists them with size and digest of the rebuilt payloads."""
     path = write_archive(read_table(spark, data_dir, "pages"), f"{run_folder(spark, 'warc')}/archive")
-    return read_archive(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    rebuilt = warc_records(read_archive(spark, path)).withColumn(
+        "page", full_payload(F.col("record"), F.col("header"), F.col("payload")))
+    return rebuilt.select("page_id", F.octet_length("page").cast("long").alias("payload_bytes"),
+                          F.sha2("page", 256).alias("payload_digest"), "record_type", "refers_to")

@@ -76,6 +76,7 @@ def test_mixing_odd_rows(spark):
     assert set(mixing.mix_sources(docs).columns) == {*docs.columns, "copy_no"}
     assert mixing.mix_sources(docs, {None: 1.0}).where("source IS NOT NULL").count() == 0
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+    assert set(mixing.mix_sources(mixing.mix_sources(docs)).columns) == {*docs.columns, "copy_no"}
 
 
 def test_preferences_share_the_longest_prefix(spark):
