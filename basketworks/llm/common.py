@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketworks.operators.joins import broadcast_if_small
@@ -27,6 +27,16 @@ def text_of(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def use_text_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Lets Python tasks receive texts in smaller batches than Spark's 10,000 rows, unless the session names a size.
+
+    A batch is in memory as a whole, on both sides, and texts are long.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key) == "10000":
+        spark.conf.set(key, str(rows))
+
+
 def saved(df: DataFrame, path: str) -> DataFrame:
     """Writes ``df`` to ``path`` and returns it as read back, which cuts its lineage."""
     df.write.mode("overwrite").parquet(path)

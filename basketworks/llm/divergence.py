@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketworks.llm.common import lower_ascii, saved, text_of
+from basketworks.llm.common import lower_ascii, saved, text_of, use_text_batches
 from basketworks.operators.joins import broadcast_if_small
 from basketworks.session import run_folder
 from basketworks.sources.tables import read_table
@@ -179,6 +179,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top: int = 200) -> Dat
     read; no rows give no rows. Sources per language are taken to be few: the result has a row for each pair.
     """
     spark = docs.sparkSession
+    use_text_batches(spark)
     folder = run_folder(spark, "divergence")
     texts = docs.select(text_of("lang").alias("lang"), text_of("source").alias("source"), lower_ascii(text_of("text")).alias("text"))
     # One shuffle by term serves both sums.

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketworks.llm.candidate_search import Clusters, search_groups, with_components
-from basketworks.llm.common import join_counted, saved, text_of
+from basketworks.llm.common import join_counted, saved, text_of, use_text_batches
 from basketworks.llm.components import connected_components
 from basketworks.llm.ngram_join import Shingler, needed, set_id
 from basketworks.session import run_folder
@@ -135,6 +135,7 @@ def minhash_groups(docs: DataFrame, width: int = 5, percent: int = 85, coordinat
     links reach, NULLs aside, and the document of that id is ``kept``; where ids repeat, all their rows are. Other
     columns are not read; no rows give no rows.
     """
+    use_text_batches(docs.sparkSession)
     folder = run_folder(docs.sparkSession, "minhash")
     least = least_matches(coordinates, percent)
     source = docs.select(F.col(id_column).cast("long").alias("doc_id"), text_of(text_column).alias("text"))

@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketworks.llm.common import saved
+from basketworks.llm.common import saved, use_text_batches
 from basketworks.session import run_folder
 from basketworks.sources.tables import read_table
 
@@ -260,6 +260,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, seq_len: int =
     not read; no rows give no rows. ``tokenizer`` is a file that every executor can open.
     """
     spark = docs.sparkSession
+    use_text_batches(spark)
     path = tokenizer or default_tokenizer()
     source = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     pieces = saved(source.mapInArrow(lambda batches: _cut(batches, path, seq_len, keep_ids), PIECES),

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from basketworks.llm.common import MAX_ROW_BYTES, ROW, saved
+from basketworks.llm.common import MAX_ROW_BYTES, ROW, saved, use_text_batches
 from basketworks.operators.joins import broadcast_if_small
 from basketworks.session import run_folder
 from basketworks.sources.tables import read_table
@@ -232,6 +232,7 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.95, certainty: flo
     ``base_sha256`` is the SHA-256 of the list without terms. A NULL text has none. Repeated rows are
     searched each for itself; other columns are not read, whatever their names. No rows give no rows.
     """
+    use_text_batches(docs.sparkSession)
     schema = _arrow_schema()
     folder = run_folder(docs.sparkSession, "pii")
     size, bitmap = marked_terms(docs.select(F.col(text_column)), disclosure, certainty, folder)

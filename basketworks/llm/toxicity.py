@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketworks.llm.common import use_text_batches
 from basketworks.llm.deobfuscation import DISGUISED, SPACED, Restorer, letter_counts
 from basketworks.sources.tables import read_table
 
@@ -168,6 +169,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 30_000)
     Where an id is labelled twice, toxic wins. Without toxic or without other labels, every document
     gets the share of toxic labels as its score, and 0 if there are no labels.
     """
+    use_text_batches(docs.sparkSession)
     known = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
