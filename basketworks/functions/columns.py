@@ -122,3 +122,12 @@ def space_tokens(c: str | Column) -> Column:
     trimmed = F.rtrim(c)
     return (F.when((c != "") & (trimmed == ""), F.array().cast("array<string>"))
              .otherwise(F.split(trimmed, " ", -1)))
+
+
+def let(value: Column, body) -> Column:
+    """``body(v)`` where ``v`` is ``value`` computed once per row.
+
+    Spark evaluates an expression again wherever a lambda refers to it, at every step of a fold;
+    passing the value in as a lambda variable makes those references cheap reads.
+    """
+    return F.get(F.transform(F.array(value), body), 0)

@@ -27,6 +27,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketworks.functions.columns import let
 from basketworks.operators.joins import broadcast_if_small
 from basketworks.session import run_folder
 
@@ -73,19 +74,10 @@ class Lexicon:
         self.words = broadcast_if_small(words, max_broadcast_rows)
 
 
-def _let(value: Column, body) -> Column:
-    """``body(v)`` where ``v`` is ``value`` computed once per row.
-
-    Spark evaluates an expression again wherever a lambda refers to it, at every step of a fold;
-    passing the value in as a lambda variable makes those references cheap reads.
-    """
-    return F.get(F.transform(F.array(value), body), 0)
-
-
 def _block_tokens(block: Column, costs: Column, n: Column, max_len: int, unknown: int,
                   index_mode: bool = True) -> Column:
     """The tokens of one Han block, in order: index-mode tokens, or the best path's pieces."""
-    return _let(costs, lambda cs: _let(n, lambda nn: _block_pieces(block, cs, nn, max_len, unknown, index_mode)))
+    return let(costs, lambda cs: let(n, lambda nn: _block_pieces(block, cs, nn, max_len, unknown, index_mode)))
 
 
 def _block_pieces(block: Column, costs: Column, n: Column, max_len: int, unknown: int,
@@ -128,7 +120,7 @@ def _block_pieces(block: Column, costs: Column, n: Column, max_len: int, unknown
     init = F.array(F.struct(F.lit(0).cast("bigint").alias("c"), F.lit(0).alias("l")))
     dp = F.aggregate(chunks, init, dp_chunk)
 
-    return _let(dp, lambda best: _chosen_tokens(block, costs, n, best, C, chunks, L, slot, index_mode))
+    return let(dp, lambda best: _chosen_tokens(block, costs, n, best, C, chunks, L, slot, index_mode))
 
 
 def _chosen_tokens(block: Column, costs: Column, n: Column, dp: Column, C: Column, chunks: Column,

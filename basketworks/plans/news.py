@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketworks.operators import segmentation, topk
+from basketworks.operators import new_words, segmentation, topk
 from basketworks.session import run_folder
 from basketworks.sources.tables import read_table, table_overwrite, table_scan
 
@@ -100,6 +100,34 @@ def news_search_index(spark: SparkSession, data_dir: str, table: str = "news_sea
     return table_overwrite(index, table, table_dir)
 
 
+def new_word_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the channel news that the dictionary lacks: ``word, cnt, cohesion, freedom``."""
+    known = read_table(spark, data_dir, "lexicon").where("freq > 0")
+    return new_words.discover_words(read_table(spark, data_dir, "channel_news"), "sentence", known)
+
+
+NEW_WORD_DISCOVERY_SQL = r"""
+WITH b AS (SELECT unnest(regexp_extract_all(sentence, '\p{Han}+')) AS run
+           FROM (SELECT DISTINCT sentence FROM channel_news WHERE sentence IS NOT NULL)),
+p AS (SELECT run, unnest(range(1, length(run) + 1)) AS i FROM b),
+g AS (SELECT substring(run, i, k) AS w, CASE WHEN i > 1 THEN substring(run, i - 1, 1) ELSE '' END AS l,
+             substring(run, i + k, 1) AS r
+      FROM p, range(1, 5) t(k) WHERE i + k - 1 <= length(run)),
+n AS (SELECT w, count(*) AS n FROM g GROUP BY w),
+t AS (SELECT sum(n)::DOUBLE AS total FROM n WHERE length(w) = 1),
+c AS (SELECT w, n FROM n WHERE length(w) > 1 AND n >= 5 AND w NOT IN (SELECT word FROM lexicon WHERE freq > 0)),
+h AS (SELECT c.w, min(c.n * total / (x.n * y.n)) AS cohesion
+      FROM c CROSS JOIN t CROSS JOIN range(1, 4) s(k) JOIN n x ON x.w = substring(c.w, 1, k) JOIN n y ON y.w = substring(c.w, k + 1)
+      WHERE k < length(c.w) GROUP BY c.w),
+le AS (SELECT w, -sum(m / a * log2(m / a)) AS bits FROM (SELECT w, l, count(*)::DOUBLE AS m, sum(count(*)) OVER (PARTITION BY w) AS a
+       FROM g GROUP BY w, l) GROUP BY w),
+re AS (SELECT w, -sum(m / a * log2(m / a)) AS bits FROM (SELECT w, r, count(*)::DOUBLE AS m, sum(count(*)) OVER (PARTITION BY w) AS a
+       FROM g GROUP BY w, r) GROUP BY w)
+SELECT c.w AS word, c.n AS cnt, cohesion, least(le.bits, re.bits) AS freedom
+FROM c JOIN h ON h.w = c.w JOIN le ON le.w = c.w JOIN re ON re.w = c.w
+WHERE cohesion >= 50 AND least(le.bits, re.bits) >= 1.1"""
+
+
 def lexicon_reestimation(spark: SparkSession, data_dir: str, table: str = "news_lexicon",
                          table_dir: str | None = None) -> DataFrame:
     """The dictionary with frequencies re-estimated from the news sentences, saved as a table.

@@ -24,6 +24,12 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` to the new folder ``path`` and returns it as read back, so that it is worked out once."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def text_scan(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
     """Reads a text file or a folder of them, one row per line, as ``value``.
 

@@ -9,7 +9,7 @@ import pytest
 
 from basketworks.session import build_session
 
-TABLES = ["baskets", "basket_lines", "train_lines", "news_seg", "lexicon", "corpus_lines", "books"]
+TABLES = ["baskets", "basket_lines", "train_lines", "news_seg", "channel_news", "lexicon", "corpus_lines", "books"]
 
 
 def data_root() -> str:
