@@ -19,7 +19,7 @@ from basketworks.llm.common import MAX_ROW_BYTES, join_counted, saved
 from basketworks.llm.components import connected_components
 from basketworks.operators.joins import broadcast_if_small
 
-BLOCK_SHINGLES = 500_000
+BLOCK_SHINGLES = 1_000_000
 PIVOTS = 32
 
 
@@ -61,7 +61,7 @@ def _searched(rows: DataFrame, search: Search) -> DataFrame:
         table = pd.DataFrame({"a": names, "cluster": clusters})
         table["b"] = table.groupby("cluster")["a"].transform("min")
         return table.loc[table.a != table.b, ["a", "b"]]
-    return rows.groupBy("component", "block").applyInPandas(of_block, "a binary, b binary")
+    return rows.groupBy("component", "block", "party").applyInPandas(of_block, "a binary, b binary")
 
 
 def search_groups(source: DataFrame, chosen: DataFrame, search: Search, folder: str,
@@ -85,7 +85,7 @@ def search_groups(source: DataFrame, chosen: DataFrame, search: Search, folder:
     if not single:
         pivots = large.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= PIVOTS)
         placed = placed.unionByName(pivots.select("component", "text_key", every.alias("block"))).distinct()
-    rows = _texts(source, placed).select("*", none, F.lit(False).alias("visiting"))
+    rows = _texts(source, placed).select("*", none, F.lit(0).alias("party"), F.lit(False).alias("visiting"))
     links = _searched(rows, search)
     if single:
         return links.toDF("set_id", "root")
@@ -96,9 +96,16 @@ def search_groups(source: DataFrame, chosen: DataFrame, search: Search, folder:
                   f"{folder}/known")
     largest = (known.groupBy("component", "cluster").agg(F.count(F.lit(1)).alias("n"))
                .groupBy("component").agg(F.max_by("cluster", F.struct("n", "cluster")).alias("largest")))
-    strays = known.join(largest, "component").where("cluster != largest")
-    visits = strays.select("component", "text_key", "cluster", every.alias("block"), F.lit(True).alias("visiting"))
-    homes = known.select("component", "text_key", "cluster", own.alias("block"), F.lit(False).alias("visiting"))
+    strays = saved(known.join(largest, "component").where("cluster != largest").drop("largest"), f"{folder}/strays")
+    # Visitors come in parties, so that a task never has more than two blocks of texts.
+    parties = strays.groupBy("component").agg(
+        F.ceil(F.sum("n_shingles") / F.lit(block_shingles or BLOCK_SHINGLES)).cast("int").alias("parties"))
+    party = F.pmod(F.xxhash64("text_key", F.lit(2)), F.col("parties")).cast("int")
+    hosted = F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
+    visits = (strays.join(parties, "component").select("component", "text_key", "cluster", party.alias("party"), "blocks")
+              .select("component", "text_key", "cluster", "party", every.alias("block"), F.lit(True).alias("visiting")))
+    homes = known.join(parties, "component").select("component", "text_key", "cluster", hosted.alias("party"), own.alias("block"),
+                                                    F.lit(False).alias("visiting"))
     later = _searched(_texts(source, homes.unionByName(visits)), search)
     joined = connected_components(links.unionByName(later), f"{folder}/links")
     return joined.where("node != component").toDF("set_id", "root")
