@@ -86,15 +86,17 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     Of equal texts the row with the largest id stays; among repeated ids one row stays. A NULL text
     counts as empty and a NULL id loses to any other. Other columns are not read, except a row
-    number ``_row`` if ``docs`` has one. No rows give no rows.
+    number ``_row`` of saved rows if ``docs`` has one. No rows give no rows.
     """
-    row = F.col(ROW) if ROW in docs.columns else F.monotonically_increasing_id()
+    is_numbered = ROW in docs.columns
+    row = F.col(ROW) if is_numbered else F.monotonically_increasing_id()
     folder = run_folder(docs.sparkSession, "exact_dedup")
     norm = lower_ascii(text_of(text_column))
-    segment = saved(docs.select(row.alias(ROW), F.col(id_column).alias("doc_id"), norm.alias("norm"))
-                    .select("*", F.xxhash64("norm").alias("key"), F.sha2("norm", 256).alias("text_sha256")),
-                    f"{folder}/segment")
-    index, directory = build_index(segment, folder, capacity)
+    texts = docs.select(row.alias(ROW), F.col(id_column).alias("doc_id"), norm.alias("norm")).withColumn("key", F.xxhash64("norm"))
+    segment = texts.withColumn("text_sha256", F.sha2("norm", 256))
+    # Texts of numbered rows are saved already and need no second copy.
+    segment = saved(segment.drop("norm") if is_numbered else segment, f"{folder}/segment")
+    index, directory = build_index(texts if is_numbered else segment.drop("text_sha256"), folder, capacity)
     # A lookup goes to the key's bucket and then to the link of its chain with the same text.
     place = F.struct("bucket", "key", "text_sha256").alias("place")
     rows = with_bucket(segment.select(ROW, "doc_id", "key", "text_sha256"), directory)

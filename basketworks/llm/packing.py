@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketworks.llm.common import saved, use_text_batches
+from basketworks.operators.joins import broadcast_if_small
 from basketworks.session import run_folder
 from basketworks.sources.tables import read_table
 
@@ -280,7 +281,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, seq_len: int =
     plan.append((0, 0, 2 ** 62, sequences, 1))
     slots = spark.createDataFrame(plan, "slot_class int, low long, high long, first long, per long")
 
-    ranked = (pieces.join(bases, (F.col("part") == F.col("_part")) & (F.col("class") == F.col("_class")))
+    ranked = (pieces.join(broadcast_if_small(bases, max_rows=1_000_000), (F.col("part") == F.col("_part")) & (F.col("class") == F.col("_class")))
               .withColumn("rank", F.col("_base") + F.col("place")))
     placed = ranked.join(F.broadcast(slots), (F.col("class") == F.col("slot_class"))
                          & (F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("high")))
