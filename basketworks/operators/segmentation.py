@@ -74,7 +74,7 @@ class Lexicon:
         self.words = broadcast_if_small(words, max_broadcast_rows)
 
 
-def _block_tokens(block: Column, costs: Column, n: Column, max_len: int, unknown: int,
+def block_tokens(block: Column, costs: Column, n: Column, max_len: int, unknown: int,
                   index_mode: bool = True) -> Column:
     """The tokens of one Han block, in order: index-mode tokens, or the best path's pieces."""
     return let(costs, lambda cs: let(n, lambda nn: _block_pieces(block, cs, nn, max_len, unknown, index_mode)))
@@ -154,6 +154,13 @@ def _chosen_tokens(block: Column, costs: Column, n: Column, dp: Column, C: Colum
     return F.transform(spans, lambda t: F.substring(block, t["s"] + 1, t["l"]))
 
 
+def candidates(block: str, max_len: int) -> Column:
+    """Every substring of the column ``block`` of up to ``max_len`` characters, by start, then by length."""
+    n = F.length(block)
+    return F.flatten(F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(max_len), n - i)), lambda size: F.substring(block, i + 1, size))))
+
+
 def segment_tokens(df: DataFrame, column: str, key: str, lexicon: Lexicon, index_mode: bool = True) -> DataFrame:
     """``df`` with a ``tokens`` array: every index-mode token of ``column``, single characters
     included, in order. ``key`` must be unique and non-NULL. NULL text gives NULL tokens; text
@@ -166,10 +173,8 @@ def segment_tokens(df: DataFrame, column: str, key: str, lexicon: Lexicon, index
     blocks = base.select("_id", "_row", F.posexplode_outer(found).alias("_b", "_block"))
     n = F.length("_block")
     is_han = F.col("_block").rlike(r"\A\p{IsHan}")
-    words = F.flatten(F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.transform(
-        F.sequence(F.lit(1), F.least(F.lit(L), n - i)), lambda size: F.substring("_block", i + 1, size))))
     # Other blocks match no Han word; as candidates they only keep their place.
-    cands = F.when(is_han, words).otherwise(F.array(F.coalesce("_block", F.col("_id").cast("string"))))
+    cands = F.when(is_han, candidates("_block", L)).otherwise(F.array(F.coalesce("_block", F.col("_id").cast("string"))))
     # A row and a block's text travel with their first candidate alone.
     first = F.col("_k") == 0
     exploded = blocks.select("_id", "_b", "_row", "_block", F.posexplode(cands).alias("_k", "_cand")).select(
@@ -178,7 +183,7 @@ def segment_tokens(df: DataFrame, column: str, key: str, lexicon: Lexicon, index
     per_block = (exploded.join(lexicon.words, "_cand", "left").groupBy("_id", "_b")
                  .agg(F.first("_row", ignorenulls=True).alias("_row"), F.first("_block", ignorenulls=True).alias("_block"),
                       F.sort_array(F.collect_list(F.struct("_k", "_cost"))).alias("_edges")))
-    han_tokens = _block_tokens(F.col("_block"), F.col("_edges._cost"), n, L, lexicon.unknown_cost, index_mode)
+    han_tokens = block_tokens(F.col("_block"), F.col("_edges._cost"), n, L, lexicon.unknown_cost, index_mode)
     tokens = F.when(is_han, han_tokens).when(F.col("_block").isNotNull(), F.array("_block")).otherwise(
         F.array().cast("array<string>"))
     per_row = (per_block.select("_id", "_b", "_row", tokens.alias("_toks")).groupBy("_id")
