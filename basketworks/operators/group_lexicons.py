@@ -9,7 +9,7 @@ matched once and saved. Equal blocks of a group are split once and counted as of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketworks.operators.joins import broadcast_if_small
@@ -20,16 +20,13 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 
 def _matched_blocks(blocks: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Per Han block: ``words``, the dictionary words in it, and ``slots``, which word each candidate is."""
+    """Per Han block, the dictionary words in it with their places among its candidates: ``words``."""
     spread = blocks.select("grp", "block", "cnt",
-                           F.posexplode(candidates("block", lexicon.max_len)).alias("k", "_cand"))
-    found = spread.join(lexicon.words.select("_cand", F.lit(1).alias("hit")), "_cand", "left")
-    place = F.sum("hit").over(Window.partitionBy("grp", "block").orderBy("k")) - 1
-    placed = found.withColumn("slot", F.when(F.col("hit") == 1, place).cast("int"))
-    return (placed.groupBy("grp", "block")
-            .agg(F.first("cnt").alias("cnt"), F.sort_array(F.collect_list(F.struct("k", "slot", "_cand"))).alias("all"))
-            .select("grp", "block", "cnt", F.col("all.slot").alias("slots"),
-                    F.filter("all", lambda c: c["slot"].isNotNull())["_cand"].alias("words")))
+                           F.posexplode(candidates("block", lexicon.max_len)).alias("place", "_cand"))
+    found = spread.join(lexicon.words.select("_cand", F.col("_cand").alias("word")), "_cand", "left")
+    # The first candidate stays in any case, for blocks without a dictionary word.
+    return (found.where(F.col("word").isNotNull() | (F.col("place") == 0)).groupBy("grp", "block")
+            .agg(F.first("cnt").alias("cnt"), F.collect_list(F.struct("place", "word")).alias("words")))
 
 
 def _split(blocks: DataFrame, freqs: DataFrame, totals: DataFrame, on: list[str], max_len: int) -> DataFrame:
@@ -38,26 +35,19 @@ def _split(blocks: DataFrame, freqs: DataFrame, totals: DataFrame, on: list[str]
     ``freqs`` has a word's ``freq`` per ``on``; a word without one has frequency 1. ``totals`` has the
     ``total`` of all frequencies per group.
     """
-    # The block's own columns travel with its first word alone.
-    words = blocks.select("grp", "block", F.struct("cnt", "slots").alias("own"),
-                          F.posexplode_outer("words").alias("j", "word"))
-    first = F.coalesce("j", F.lit(0)) == 0
-    known = (words.withColumn("own", F.when(first, F.col("own")))
-             .join(broadcast_if_small(freqs, MAX_BROADCAST_ROWS), on, "left"))
-    priced = (known.groupBy("grp", "block")
-              .agg(F.first("own", ignorenulls=True).alias("own"),
-                   F.sort_array(F.collect_list(F.struct("j", F.coalesce("freq", F.lit(1)).alias("freq")))).alias("found"))
+    words = blocks.select("grp", "block", "cnt", F.inline("words"))
+    known = words.join(broadcast_if_small(freqs, MAX_BROADCAST_ROWS), on, "left")
+    word = F.struct("place", F.coalesce("freq", F.lit(1)).alias("freq"))
+    found = F.collect_list(F.when(F.col("word").isNotNull(), word))
+    priced = (known.groupBy("grp", "block").agg(F.first("cnt").alias("cnt"), found.alias("found"))
               .join(broadcast_if_small(totals, MAX_BROADCAST_ROWS), "grp"))
 
     def cost(freq):
         return F.round(1000.0 * F.log(F.col("total").cast("double") / freq)).cast("bigint")
 
-    # One array of word costs first: each candidate then only looks up its word's cost.
-    ready = (priced.withColumn("costs", F.transform("found.freq", lambda f: cost(f.cast("double"))))
-             .select("grp", "block", "own.cnt", "costs", "own.slots", cost(F.lit(1.0)).alias("unknown")))
-    dense = F.transform("slots", lambda j: F.get("costs", j))
-    pieces = block_tokens(F.col("block"), dense, F.length("block"), max_len, F.col("unknown"), index_mode=False)
-    return ready.select("grp", "block", "cnt", pieces.alias("pieces"))
+    costs = F.transform("found.freq", lambda f: cost(f.cast("double")))
+    pieces = block_tokens("block", "found.place", costs, cost(F.lit(1.0)), F.lit(max_len), F.lit(False))
+    return priced.select("grp", "block", "cnt", pieces.alias("pieces"))
 
 
 def group_lexicons(texts: DataFrame, group: str, column: str, lexicon: DataFrame, folder: str) -> DataFrame:

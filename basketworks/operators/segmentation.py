@@ -8,26 +8,27 @@ frequencies) and an unknown character costs as if ``f = 1``. Ties go to the long
 then likewise onward. In index mode each chosen piece is preceded by the 2- and then 3-character
 lexicon words inside it, left to right.
 
-The plan, all in built-in Spark expressions:
+The plan:
 
 1. Rows are hash-partitioned once by their key. Every later step keeps that partitioning, so
    regrouping by block and row needs no further shuffle while the lexicon is broadcast.
 2. Each Han block explodes into its candidate substrings (start, length up to the longest
    lexicon word), which are matched by a join against the lexicon, broadcast after its size is
    checked. Only the first candidate carries the row and the block's text.
-3. The matched costs are gathered per block into a dense array indexed by start and length,
-   and a right-to-left fold (``aggregate``) computes the best path; a left-to-right fold reads
-   the chosen pieces back.
+3. The matches are gathered per block, and a small Python function finds the best path of each
+   block, in Arrow batches. Its steps depend on each other, and as folds over arrays in Spark's
+   own functions they take several times as long.
 """
 
 from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from basketworks.functions.columns import let
 from basketworks.operators.joins import broadcast_if_small
 from basketworks.session import run_folder
 
@@ -74,84 +75,43 @@ class Lexicon:
         self.words = broadcast_if_small(words, max_broadcast_rows)
 
 
-def block_tokens(block: Column, costs: Column, n: Column, max_len: int, unknown: int,
-                  index_mode: bool = True) -> Column:
-    """The tokens of one Han block, in order: index-mode tokens, or the best path's pieces."""
-    return let(costs, lambda cs: let(n, lambda nn: _block_pieces(block, cs, nn, max_len, unknown, index_mode)))
-
-
-def _block_pieces(block: Column, costs: Column, n: Column, max_len: int, unknown: int,
-                  index_mode: bool) -> Column:
-    L = max_len
-    longest = F.least(F.lit(L), n)
-    slots = (n - longest) * L + F.shiftright(longest * (longest + 1), 1)
-
-    def slot(start, length):
-        """Place of a candidate: ``L`` for each start, fewer where the block ends before."""
-        rest = n - start
-        return F.when(rest > L, start * L).otherwise(slots - F.shiftright(rest * (rest + 1), 1)) + length - 1
-
-    # Positions are folded in chunks of about sqrt(n): a fold step appends to a short chunk array
-    # and each finished chunk is appended to the whole once, so a block of n characters costs
-    # O(n * sqrt(n)) array copies instead of the O(n^2) of appending one entry at a time.
-    C = F.greatest(F.lit(8), F.ceil(F.sqrt(n)).cast("int"))
-    chunks = F.sequence(F.lit(0), F.ceil(n / C).cast("int") - 1)
-    entry_type = "array<struct<c:bigint,l:int>>"
-
-    # dp[j] is the best (cost c, first-piece length l) for the suffix starting at n - j.
-    def dp_chunk(acc, c):
-        def step(part, i):
-            def at(m):
-                return F.when(m < F.size(acc), F.get(acc, m)).otherwise(F.get(part, m - F.size(acc)))
-
-            def pick(best, length):
-                piece = F.get(costs, slot(i, length))
-                piece = F.when(length == 1, F.coalesce(piece, F.lit(unknown).cast("bigint"))).otherwise(piece)
-                total = piece + at(n - i - length)["c"]
-                better = best["c"].isNull() | (total <= best["c"])
-                return F.when(piece.isNotNull() & better,
-                              F.struct(total.alias("c"), length.alias("l"))).otherwise(best)
-            start = F.struct(F.lit(None).cast("bigint").alias("c"), F.lit(0).alias("l"))
-            lens = F.sequence(F.lit(1), F.least(F.lit(L), n - i))
-            return F.concat(part, F.array(F.aggregate(lens, start, pick)))
-        positions = F.sequence(n - 1 - c * C, F.greatest(F.lit(0), n - (c + 1) * C), F.lit(-1))
-        return F.concat(acc, F.aggregate(positions, F.array().cast(entry_type), step))
-
-    init = F.array(F.struct(F.lit(0).cast("bigint").alias("c"), F.lit(0).alias("l")))
-    dp = F.aggregate(chunks, init, dp_chunk)
-
-    return let(dp, lambda best: _chosen_tokens(block, costs, n, best, C, chunks, L, slot, index_mode))
-
-
-def _chosen_tokens(block: Column, costs: Column, n: Column, dp: Column, C: Column, chunks: Column,
-                   L: int, slot, index_mode: bool) -> Column:
-    # Walk the chosen pieces left to right, in the same chunks as the costs.
-    empty = F.array().cast("array<struct<s:int,l:int>>")
-
-    def walk_chunk(state, c):
-        def walk(st, i):
-            length = F.get(dp, n - i)["l"]
-            return F.when(i == st["nxt"],
-                          F.struct((i + length).alias("nxt"),
-                                   F.concat(st["part"], F.array(F.struct(i.alias("s"), length.alias("l"))))
-                                   .alias("part"))).otherwise(st)
-        positions = F.sequence(c * C, F.least(n - 1, (c + 1) * C - 1))
-        done = F.aggregate(positions, F.struct(state["nxt"].alias("nxt"), empty.alias("part")), walk)
-        return F.struct(done["nxt"].alias("nxt"), F.concat(state["pieces"], done["part"]).alias("pieces"))
-    pieces = F.aggregate(chunks, F.struct(F.lit(0).alias("nxt"), empty.alias("pieces")), walk_chunk)["pieces"]
-
-    def sub_words(pc, size):
-        if L < size:
-            return empty
-        starts = F.sequence(pc["s"], pc["s"] + pc["l"] - size)
-        found = F.filter(starts, lambda p: F.get(costs, slot(p, F.lit(size))).isNotNull())
-        return F.when(pc["l"] > size,
-                      F.transform(found, lambda p: F.struct(p.alias("s"), F.lit(size).alias("l")))
-                      ).otherwise(empty)
-
-    spans = pieces if not index_mode else F.flatten(F.transform(pieces, lambda pc: F.concat(
-        sub_words(pc, 2), sub_words(pc, 3), F.array(F.struct(pc["s"].alias("s"), pc["l"].alias("l"))))))
-    return F.transform(spans, lambda t: F.substring(block, t["s"] + 1, t["l"]))
+def _split_block(block: str, prices: dict[int, int], unknown: int, max_len: int, index_mode: bool) -> list[str]:
+    """The tokens of one Han block; ``prices`` has the cost of each dictionary word by its place in ``candidates``."""
+    n = len(block)
+    best, piece, first = [0] * (n + 1), [0] * n, [0] * n
+    place = sum(min(max_len, n - i) for i in range(n))
+    for i in range(n - 1, -1, -1):
+        longest = min(max_len, n - i)
+        place -= longest
+        first[i] = place
+        least, length = prices.get(place, unknown) + best[i + 1], 1
+        for size in range(2, longest + 1):
+            price = prices.get(place + size - 1)
+            if price is not None and price + best[i + size] <= least:
+                least, length = price + best[i + size], size
+        best[i], piece[i] = least, length
+    tokens, i = [], 0
+    while i < n:
+        end = i + piece[i]
+        if index_mode:
+            for size in (2, 3):
+                if size < piece[i]:
+                    tokens += [block[s:s + size] for s in range(i, end - size + 1) if first[s] + size - 1 in prices]
+        tokens.append(block[i:end])
+        i = end
+    return tokens
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def block_tokens(block: pd.Series, places: pd.Series, costs: pd.Series, unknown: pd.Series, max_len: pd.Series,
+                 index_mode: pd.Series) -> pd.Series:
+    """The tokens of Han blocks, in order: index-mode tokens, or the best path's pieces. NULL blocks give NULL.
+
+    ``places`` and ``costs`` belong to the dictionary words among the block's ``candidates``.
+    """
+    return pd.Series([None if text is None else _split_block(text, dict(zip(at.tolist(), cost.tolist())), *rest)
+                      for text, at, cost, *rest in zip(block, places, costs, unknown, max_len, index_mode)],
+                     dtype=object)
 
 
 def candidates(block: str, max_len: int) -> Column:
@@ -171,7 +131,6 @@ def segment_tokens(df: DataFrame, column: str, key: str, lexicon: Lexicon, index
     base = df.select(F.col(key).alias("_id"), F.struct(*df.columns).alias("_row")).repartition("_id")
     found = F.regexp_extract_all(F.lower(F.col("_row")[column]), F.lit(BLOCK_PATTERN), 0)
     blocks = base.select("_id", "_row", F.posexplode_outer(found).alias("_b", "_block"))
-    n = F.length("_block")
     is_han = F.col("_block").rlike(r"\A\p{IsHan}")
     # Other blocks match no Han word; as candidates they only keep their place.
     cands = F.when(is_han, candidates("_block", L)).otherwise(F.array(F.coalesce("_block", F.col("_id").cast("string"))))
@@ -180,10 +139,13 @@ def segment_tokens(df: DataFrame, column: str, key: str, lexicon: Lexicon, index
     exploded = blocks.select("_id", "_b", "_row", "_block", F.posexplode(cands).alias("_k", "_cand")).select(
         "_id", "_b", "_k", "_cand", F.when(first, F.col("_block")).alias("_block"),
         F.when(first & (F.coalesce("_b", F.lit(0)) == 0), F.col("_row")).alias("_row"))
-    per_block = (exploded.join(lexicon.words, "_cand", "left").groupBy("_id", "_b")
+    per_block = (exploded.join(lexicon.words, "_cand", "left").where(F.col("_cost").isNotNull() | first)
+                 .groupBy("_id", "_b")
                  .agg(F.first("_row", ignorenulls=True).alias("_row"), F.first("_block", ignorenulls=True).alias("_block"),
                       F.sort_array(F.collect_list(F.struct("_k", "_cost"))).alias("_edges")))
-    han_tokens = block_tokens(F.col("_block"), F.col("_edges._cost"), n, L, lexicon.unknown_cost, index_mode)
+    words = F.filter("_edges", lambda e: e["_cost"].isNotNull())
+    han_tokens = block_tokens(F.when(is_han, F.col("_block")), words["_k"], words["_cost"],
+                              F.lit(lexicon.unknown_cost), F.lit(L), F.lit(index_mode))
     tokens = F.when(is_han, han_tokens).when(F.col("_block").isNotNull(), F.array("_block")).otherwise(
         F.array().cast("array<string>"))
     per_row = (per_block.select("_id", "_b", "_row", tokens.alias("_toks")).groupBy("_id")
