@@ -112,6 +112,17 @@ def array_to_string(c: str | Column, sep: str = ",") -> Column:
     return F.array_join(as_column(c).cast("array<string>"), sep)
 
 
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(as_column(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_week(ts: str | Column) -> Column:
+    """The Monday of a timestamp's week, in UTC."""
+    day = utc_date(ts)
+    return F.date_sub(day, F.weekday(day))
+
+
 def space_tokens(c: str | Column) -> Column:
     """Cuts a line at every single space, dropping empty pieces at the end only.
 

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketworks.operators import new_words, segmentation, topk
+from basketworks.functions.columns import utc_week
+from basketworks.operators import new_words, segmentation, topk, trends
 from basketworks.session import run_folder
-from basketworks.sources.tables import read_table, table_overwrite, table_scan
+from basketworks.sources.tables import read_table, table_overwrite, table_scan, written
 
 
 def news(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +129,35 @@ FROM c JOIN h ON h.w = c.w JOIN le ON le.w = c.w JOIN re ON re.w = c.w
 WHERE cohesion >= 50 AND least(le.bits, re.bits) >= 1.1"""
 
 
+def news_segmentation_with_new_words(spark: SparkSession, data_dir: str, table: str = "news_with_new_words",
+                                     lexicon_table: str = "extended_lexicon", table_dir: str | None = None) -> DataFrame:
+    """The channel news segmented with a dictionary that also has the words found in that news.
+
+    A new word's frequency is the number of times it occurs. The extended dictionary (``word, freq, total_freq``) and the
+    segmented news are saved as tables.
+    """
+    known = segmentation.clean_lexicon(read_table(spark, data_dir, "lexicon")).select("word", "freq")
+    found = new_word_discovery(spark, data_dir).select("word", F.col("cnt").alias("freq"))
+    extended = table_overwrite(segmentation.clean_lexicon(written(
+        known.unionByName(found), f"{run_folder(spark, 'extended_lexicon')}/words")), lexicon_table, table_dir)
+    segmented = segmentation.segment_text(read_table(spark, data_dir, "channel_news"), "sentence",
+                                          segmentation.Lexicon(extended, cleaned=True), key="news_id")
+    return table_overwrite(segmented, table, table_dir)
+
+
+def news_trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that the news of a week uses clearly more than their usual share: ``token, week, news_cnt, expected, score``.
+
+    News without a segmented word is left out; reposts count.
+    """
+    words = F.array_distinct(F.filter("tokens", lambda t: F.length(t) > 1))
+    rows = segmentation.segment_tokens(news(spark, data_dir).select("news_id", "sentence", "published_at"), "sentence", "news_id",
+                                       _lexicon(spark, data_dir))
+    texts = written(rows.select(utc_week("published_at").alias("week"), words.alias("words")).where(F.size("words") > 0),
+                    f"{run_folder(spark, 'news_trending_words')}/words")
+    return trends.trending_words(texts)
+
+
 def lexicon_reestimation(spark: SparkSession, data_dir: str, table: str = "news_lexicon",
                          table_dir: str | None = None) -> DataFrame:
     """The dictionary with frequencies re-estimated from the news sentences, saved as a table.
