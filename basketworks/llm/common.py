@@ -37,9 +37,9 @@ def use_text_batches(spark: SparkSession, rows: int = 1_000) -> None:
         spark.conf.set(key, str(rows))
 
 
-def saved(df: DataFrame, path: str) -> DataFrame:
-    """Writes ``df`` to ``path`` and returns it as read back, which cuts its lineage."""
-    df.write.mode("overwrite").parquet(path)
+def saved(df: DataFrame, path: str, **options: str) -> DataFrame:
+    """Writes ``df`` to ``path`` and returns it as read back, which cuts its lineage. ``options`` are Parquet's."""
+    df.write.mode("overwrite").options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

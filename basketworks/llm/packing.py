@@ -264,8 +264,9 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, seq_len: int =
     use_text_batches(spark)
     path = tokenizer or default_tokenizer()
     source = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    # Token ids are numbers with many zero bytes, which zstd stores in far less room than the default codec.
     pieces = saved(source.mapInArrow(lambda batches: _cut(batches, path, seq_len, keep_ids), PIECES),
-                   f"{run_folder(spark, 'packing')}/pieces")
+                   f"{run_folder(spark, 'packing')}/pieces", compression="zstd")
 
     # Ranks over all tasks: a task's pieces of a class follow those of the tasks before it.
     counts = pieces.groupBy("part", "class").agg(F.count(F.lit(1)).alias("n"))
