@@ -6,8 +6,10 @@ join returns the groups that links form:
 1. One scan gives each document a fingerprint of its set, so that equal sets are handled once, and
    finds common shingles. All others come before them in one order, by hash.
 2. Documents linked at threshold ``t`` share one of their ``n - ceil(t * n) + 1`` first shingles in
-   that order. Only these are shuffled. A set that meets others in too few of them (see ``least_met``)
-   merely shares a passage and drops out; the rest become candidates of those they meet.
+   that order. Only these are shuffled. Sets that have many of them in common with the first set of a list
+   are grouped. Sets of different groups are then paired wherever they meet, and a pair joins its groups if
+   sizes, positions and number of the shared shingles leave room for a link (see ``_may_be_linked``). So no
+   linked pair is left out, and texts that merely share a passage stay apart.
 3. Candidates that hang together are searched in one task. For each set, the inverted lists of its
    shingles are split as in DivideSkip: the short ones are merged to find sets that occur often enough,
    and for those the shingles of the long ones are looked up by binary search. Sets already in one group are not compared
@@ -23,7 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketworks.llm.candidate_search import Clusters, search_groups, with_components
@@ -42,9 +44,8 @@ COUNTED_TOGETHER = 1_000_000
 MAX_COMMON = 1_000_000
 # A shingle is hot if it holds more than one part in so many of all common ones.
 HOT_PARTS = 5_000
-# Linked sets that share so many first shingles at least, and mostly three times as many, are in two lists with the same
-# first set. They would be missed only if each of those shingles also stood in another set, and in a different one every time.
-SURE_TO_REPEAT = 5
+# Sets are grouped before others if they share this part of their first shingles.
+MUCH_SHARED = 0.4
 
 
 class Shingler:
@@ -142,25 +143,12 @@ def needed(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
-def least_met(size: int, common: int, first: int, percent: int) -> int:
-    """How many of a set's first shingles occur in other sets if it is linked to any.
-
-    One always does. Shingles that are not common stand in random order, so of a linked set's first
-    ones about the same part is shared as of all. That part less six standard deviations is a limit
-    that a linked set does not miss in practice (the chance is about one in a hundred million).
-    """
-    rare = size - common
-    first = min(first, rare)
-    part = max(0, needed(size, percent) - common) / max(1, rare)
-    return max(1, int(first * part - 6 * math.sqrt(first * part * (1 - part))))
-
-
 def _first_shingles(batches: Iterator[pa.RecordBatch], width: int, percent: int, common: np.ndarray,
                     counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     shingler = Shingler(width)
     seen: set[bytes] = set()
     for batch in batches:
-        keys, least, lists = [], [], []
+        keys, sizes, lists = [], [], []
         for text in batch.column(0):
             shingles = shingler.of(text.as_py())
             name = set_id(shingles)
@@ -176,12 +164,12 @@ def _first_shingles(batches: Iterator[pa.RecordBatch], width: int, percent: int,
                 by_count = often[np.lexsort((shingles[often], counts[place[often]]))]
                 rare = np.concatenate([rare, shingles[by_count[:first - len(rare)]]])
             keys.append(name)
-            least.append(least_met(len(shingles), len(often), first, percent))
+            sizes.append(len(shingles))
             lists.append(rare.view(np.int64))
         if keys:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.binary()), pa.array(least, pa.int32()), pa.array(lists, pa.list_(pa.int64()))],
-                ["set_id", "least", "shingles"])
+                [pa.array(keys, pa.binary()), pa.array(sizes, pa.int32()), pa.array(lists, pa.list_(pa.int64()))],
+                ["set_id", "size", "shingles"])
 
 
 def linked_sets(sets: list[np.ndarray], percent: int, known: np.ndarray | None = None,
@@ -236,10 +224,34 @@ def _held(tokens: np.ndarray, wanted: np.ndarray) -> int:
     return int((tokens[place] == wanted).sum())
 
 
-def _candidate_groups(source: DataFrame, scan: DataFrame, width: int, percent: int, folder: str,
-                      exact: bool) -> DataFrame:
-    """Sets that share one of their first shingles with another, and how they hang together:
-    ``node, component``, where a node is a hash of a set's fingerprint."""
+def _may_be_linked(percent: int) -> Column:
+    """Whether two sets can be linked, from their sizes ``size_a, size_b`` and the first shingles that they share.
+
+    ``n`` is their number, and ``first_a`` and ``last_a`` are the places of the first and last one in set a. Both sets have their
+    shingles in the same order, so what else they share comes later in both.
+    """
+    least = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / F.lit(100 + percent))
+    after_first = F.least(F.col("size_a") - F.col("first_a"), F.col("size_b") - F.col("first_b"))
+    after_last = F.least(F.col("size_a") - F.col("last_a"), F.col("size_b") - F.col("last_b"))
+    # The first shingles of one of the sets are all known to be shared or not; as many as ``needed`` less one follow.
+    unseen = F.ceil(percent * F.greatest("size_a", "size_b") / F.lit(100)) - 1
+    return (1 + after_first >= least) & (F.col("n") + F.least(after_last, unseen) >= least)
+
+
+def _pairs(rows: DataFrame) -> DataFrame:
+    """Pairs of sets with what ``_may_be_linked`` reads, from a row for each shingle that they share: structs ``a`` and
+    ``b`` of ``key, size, place``, in any order."""
+    low, high = F.least("a", "b"), F.greatest("a", "b")
+    return (rows.select(low.alias("a"), high.alias("b")).groupBy(F.col("a.key").alias("key_a"), F.col("b.key").alias("key_b"))
+            .agg(F.count(F.lit(1)).alias("n"),
+                 *[F.first(f"{side}.size").alias(f"size_{side}") for side in "ab"],
+                 *[F.min(f"{side}.place").alias(f"first_{side}") for side in "ab"],
+                 *[F.max(f"{side}.place").alias(f"last_{side}") for side in "ab"]))
+
+
+def _candidate_groups(source: DataFrame, scan: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
+    """Sets that may be linked to another, and how they hang together: ``node, component``, where a node is a hash of a
+    set's fingerprint."""
     counted = scan.where("common IS NOT NULL").select(F.explode(F.arrays_zip("common", "counts")).alias("s"))
     # The limit decides which shingles come last, not which sets are found.
     often = (counted.groupBy(F.col("s.common").alias("shingle")).agg(F.sum("s.counts").alias("n"))
@@ -250,24 +262,39 @@ def _candidate_groups(source: DataFrame, scan: DataFrame, width: int, percent: i
     common = np.append(common[sort], np.uint64(2 ** 64 - 1))
     counts = np.append(often.n.to_numpy(np.int64)[sort], 0)
     lists = (source.select("text").mapInArrow(lambda b: _first_shingles(b, width, percent, common, counts),
-                                              "set_id binary, least int, shingles array<long>")
-             .select(F.xxhash64("set_id").alias("key"), "least", F.explode("shingles").alias("shingle")))
+                                              "set_id binary, size int, shingles array<long>")
+             .select(F.xxhash64("set_id").alias("key"), "size", F.posexplode("shingles").alias("place", "shingle"))
+             .withColumn("place", F.col("place") + 1))
     # The list of a shingle that very many sets have is looked at in parts. A set in it is taken to meet others.
     hot = often.shingle[often.n * HOT_PARTS > often.n.sum()].tolist()
     heavy = source.sparkSession.createDataFrame([(h,) for h in hot], "shingle long").withColumn("hot", F.lit(True))
     marked = lists.join(F.broadcast(heavy), "shingle", "left").withColumn("part", F.when(F.col("hot"), F.pmod("key", F.lit(64))))
     by_key = Window.partitionBy("shingle", "part").orderBy("key")
-    other = F.col("hot") | (F.lag("key").over(by_key) != F.col("key")) | (F.lead("key").over(by_key) != F.col("key"))
-    met = saved(marked.withColumn("other", other).where("other").select("shingle", "key", "least").distinct(), f"{folder}/met")
-    enough = met.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("least").alias("least")).where(
-        F.lit(exact) | (F.col("n") >= F.col("least")))
-    kept = met.join(enough.select("key"), "key", "left_semi")
+    whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Several tasks may have sent the same set.
+    again = F.coalesce(F.lag("key").over(by_key) == F.col("key"), F.lit(False))
+    other = F.coalesce("hot", F.first("key").over(whole) != F.last("key").over(whole))
+    met = saved(marked.withColumn("other", other & ~again).where("other").select("shingle", "key", "size", "place"), f"{folder}/met")
     # Every set of a list is tied to the list's first one, so a list has fewer edges than sets.
-    heads = kept.groupBy("shingle").agg(F.min("key").alias("b"))
-    tied = kept.join(heads, "shingle").where("key != b").groupBy(F.col("key").alias("a"), "b").agg(
-        F.count(F.lit(1)).alias("n"), F.min("least").alias("least"))
-    edges = tied.where(F.lit(exact) | (F.col("n") > 1) | (F.col("least") < SURE_TO_REPEAT)).select("a", "b")
-    return connected_components(edges, folder)
+    heads = met.groupBy("shingle").agg(F.min(F.struct("key", "size")).alias("head"))
+    tied = met.join(heads, "shingle").where("key != head.key").groupBy(F.col("key").alias("a"), F.col("head.key").alias("b")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.least("size", "head.size")).alias("size"))
+    first = F.floor((100 - percent) * F.col("size") / F.lit(100)) + 1
+    groups = connected_components(tied.where(F.col("n") >= MUCH_SHARED * first).select("a", "b"), f"{folder}/tied")
+
+    # Sets of different groups are paired. One of a pair is outside the group that has most sets of the list.
+    placed = saved(met.join(groups.withColumnRenamed("node", "key"), "key", "left")
+                   .withColumn("group", F.coalesce("component", "key")).drop("component"), f"{folder}/placed")
+    mixed = (placed.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle")
+             .agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1"))
+    listed = saved(placed.join(mixed.drop("groups"), "shingle"), f"{folder}/mixed")
+    a, b = (listed.select("shingle", F.struct("key", "size", "place").alias(side), F.col("group").alias(f"group_{side}"), "main")
+            for side in "ab")
+    shared = (a.where("group_a != main").drop("main").join(b, "shingle")
+              .where("group_a != group_b AND (group_b = main OR a.key < b.key)")
+              .where(f"100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)"))
+    pairs = _pairs(shared).where(_may_be_linked(percent)).select("key_a", "key_b")
+    return connected_components(pairs.union(groups).toDF("a", "b"), folder)
 
 
 def _search(source: DataFrame, rows: DataFrame, candidates: DataFrame, width: int, percent: int,
@@ -293,8 +320,8 @@ def ngram_groups(docs: DataFrame, width: int = 5, percent: int = 75, id_column:
     Words are runs without white space, A-Z lower-cased. A text with fewer than ``width`` words has
     one shingle, all its words; a NULL text or one without words has none and stands alone.
     ``component_id`` is the smallest id that links reach, NULLs aside. Repeated rows are linked like
-    other copies; other columns are not read; no rows give no rows. With ``exact``, sets are searched however few of
-    their first shingles others have (see ``least_met`` and ``SURE_TO_REPEAT``), which takes longer where many texts quote one passage.
+    other copies; other columns are not read; no rows give no rows. No linked pair is left out,
+    with or without ``exact``, which stays for callers that name it.
     """
     use_text_batches(docs.sparkSession)
     folder = run_folder(docs.sparkSession, "ngram_join")
@@ -302,7 +329,7 @@ def ngram_groups(docs: DataFrame, width: int = 5, percent: int = 75, id_column:
     scan = saved(source.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
                  .mapInArrow(lambda b: _scan(b, width), SCAN), f"{folder}/scan")
     rows = scan.where("n_shingles IS NOT NULL").select("doc_id", "text_key", "n_shingles", "set_id")
-    candidates = _candidate_groups(source, scan, width, percent, folder, exact)
+    candidates = _candidate_groups(source, scan, width, percent, folder)
     links = _search(source, rows, candidates, width, percent, folder)
     return with_components(rows.select("doc_id", "n_shingles", "set_id"), links, folder)
 

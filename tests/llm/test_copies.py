@@ -118,6 +118,19 @@ def test_near_copies_of_a_table(spark):
     assert minhash.minhash_groups(docs.limit(0)).count() == 0
 
 
+def test_linked_pairs_are_found_among_many_quotes(spark):
+    """Made-up pairs of near copies, of which each passage of a few words is also a text of its own, several times over."""
+    rows = []
+    for k in range(40):
+        words = [f"p{k}w{i}" for i in range(104)]
+        rows += [" ".join(words), " ".join([*words[:-8], *(f"q{k}w{i}" for i in range(8))])]
+        rows += [" ".join(words[i:i + n]) for n in (5, 6, 7) for i in range(98)]
+    # In many parts, none of which holds a passage often.
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(30)
+    found = {r.doc_id: r.component_id for r in ngram_join.ngram_groups(docs).collect()}
+    assert found == {n: n - 1 if n % 296 == 1 else n for n in range(len(rows))}
+
+
 def test_dropping_near_copies(spark):
     docs = odd_documents(spark)
     kept = ngram_join.drop_near_duplicates(docs)
