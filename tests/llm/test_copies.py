@@ -131,6 +131,20 @@ def test_linked_pairs_are_found_among_many_quotes(spark):
     assert found == {n: n - 1 if n % 296 == 1 else n for n in range(len(rows))}
 
 
+def test_texts_that_only_share_passages_are_not_searched_together(spark, monkeypatch):
+    """Made-up texts in a row, each with the last fifth of the one before."""
+    words = [f"w{i}" for i in range(4100)]
+    texts = [" ".join(words[i:i + 100]) for i in range(0, 4000, 80)]
+    searched, search = [], ngram_join.search_groups
+
+    def counted(source, chosen, *rest):
+        searched.append(chosen.count())
+        return search(source, chosen, *rest)
+    monkeypatch.setattr(ngram_join, "search_groups", counted)
+    found = ngram_join.ngram_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert searched == [0] and all(r.doc_id == r.component_id for r in found)
+
+
 def test_dropping_near_copies(spark):
     docs = odd_documents(spark)
     kept = ngram_join.drop_near_duplicates(docs)
