@@ -6,10 +6,11 @@ join returns the groups that links form:
 1. One scan gives each document a fingerprint of its set, so that equal sets are handled once, and
    finds common shingles. All others come before them in one order, by hash.
 2. Documents linked at threshold ``t`` share one of their ``n - ceil(t * n) + 1`` first shingles in
-   that order. Only these are shuffled. Sets that have many of them in common with the first set of a list
-   are grouped. Sets of different groups are then paired wherever they meet, and a pair joins its groups if
-   sizes, positions and number of the shared shingles leave room for a link (see ``_may_be_linked``). So no
-   linked pair is left out, and texts that merely share a passage stay apart.
+   that order. Only these are shuffled. Sets that have many of them in common with the head of a list are
+   grouped; the head is the set with fewest shingles of its own, so edited copies gather around their original.
+   Sets of different groups are then paired where they meet, unless what each has alone rules a link out (see
+   ``_leaves_room``), and a pair joins its groups if sizes, positions and number of the shared shingles leave room
+   for a link (see ``_may_be_linked``). So no linked pair is left out, and texts that merely share a passage stay apart.
 3. Candidates that hang together are searched in one task. For each set, the inverted lists of its
    shingles are split as in DivideSkip: the short ones are merged to find sets that occur often enough,
    and for those the shingles of the long ones are looked up by binary search. Sets already in one group are not compared
@@ -224,13 +225,29 @@ def _held(tokens: np.ndarray, wanted: np.ndarray) -> int:
     return int((tokens[place] == wanted).sum())
 
 
+def _least_shared(percent: int, size_a: str, size_b: str) -> Column:
+    """Shingles that two sets of these sizes must share to be linked."""
+    return F.ceil(percent * (F.col(size_a) + F.col(size_b)) / F.lit(100 + percent))
+
+
+def _leaves_room(percent: int) -> Column:
+    """Whether sets ``a`` and ``b`` can be linked, from the places of one first shingle that they share.
+
+    ``alone`` counts the shingles before it that no other set has among its first ones. All sets have their shingles in
+    the same order, so the other set does not have them at all.
+    """
+    before = F.least(F.col("a.place") - F.col("a.alone"), F.col("b.place") - F.col("b.alone"))
+    after = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    return before + after >= _least_shared(percent, "a.size", "b.size")
+
+
 def _may_be_linked(percent: int) -> Column:
     """Whether two sets can be linked, from their sizes ``size_a, size_b`` and the first shingles that they share.
 
     ``n`` is their number, and ``first_a`` and ``last_a`` are the places of the first and last one in set a. Both sets have their
     shingles in the same order, so what else they share comes later in both.
     """
-    least = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / F.lit(100 + percent))
+    least = _least_shared(percent, "size_a", "size_b")
     after_first = F.least(F.col("size_a") - F.col("first_a"), F.col("size_b") - F.col("first_b"))
     after_last = F.least(F.col("size_a") - F.col("last_a"), F.col("size_b") - F.col("last_b"))
     # The first shingles of one of the sets are all known to be shared or not; as many as ``needed`` less one follow.
@@ -274,25 +291,34 @@ def _candidate_groups(source: DataFrame, scan: DataFrame, width: int, percent: i
     # Several tasks may have sent the same set.
     again = F.coalesce(F.lag("key").over(by_key) == F.col("key"), F.lit(False))
     other = F.coalesce("hot", F.first("key").over(whole) != F.last("key").over(whole))
-    met = saved(marked.withColumn("other", other & ~again).where("other").select("shingle", "key", "size", "place"), f"{folder}/met")
-    # Every set of a list is tied to the list's first one, so a list has fewer edges than sets.
-    heads = met.groupBy("shingle").agg(F.min(F.struct("key", "size")).alias("head"))
-    tied = met.join(heads, "shingle").where("key != head.key").groupBy(F.col("key").alias("a"), F.col("head.key").alias("b")).agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.least("size", "head.size")).alias("size"))
     first = F.floor((100 - percent) * F.col("size") / F.lit(100)) + 1
+    of_set = Window.partitionBy("key")
+    met = saved(marked.withColumn("other", other & ~again).where("other").select(
+        "shingle", "key", "size", "place", (F.col("place") - F.row_number().over(of_set.orderBy("place"))).alias("alone"),
+        (first - F.count(F.lit(1)).over(of_set)).alias("own")), f"{folder}/met")
+    # Every set of a list is tied to a head of about its size, so a list has fewer edges than sets. A head is tied to that of
+    # the next smaller sizes, as a group of copies may have both.
+    scale = F.floor(F.log2("size")).alias("scale")
+    heads = met.groupBy("shingle", scale).agg(F.min(F.struct("own", "key", "size")).alias("head"))
+    smaller = F.lag("head").over(Window.partitionBy("shingle").orderBy("scale"))
+    ties = (met.select("shingle", "key", "size", scale).join(heads, ["shingle", "scale"])
+            .unionByName(heads.select("shingle", "scale", "head.key", "head.size", smaller.alias("head"))))
+    tied = (ties.where(f"key != head.key AND 100 * least(size, head.size) >= {percent} * greatest(size, head.size)")
+            .groupBy(F.col("key").alias("a"), F.col("head.key").alias("b")).agg(
+                F.count(F.lit(1)).alias("n"), F.min(F.least("size", "head.size")).alias("size")))
     groups = connected_components(tied.where(F.col("n") >= MUCH_SHARED * first).select("a", "b"), f"{folder}/tied")
 
     # Sets of different groups are paired. One of a pair is outside the group that has most sets of the list.
     placed = saved(met.join(groups.withColumnRenamed("node", "key"), "key", "left")
-                   .withColumn("group", F.coalesce("component", "key")).drop("component"), f"{folder}/placed")
+                   .withColumn("group", F.coalesce("component", "key")).drop("component", "own"), f"{folder}/placed")
     mixed = (placed.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle")
              .agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1"))
     listed = saved(placed.join(mixed.drop("groups"), "shingle"), f"{folder}/mixed")
-    a, b = (listed.select("shingle", F.struct("key", "size", "place").alias(side), F.col("group").alias(f"group_{side}"), "main")
+    a, b = (listed.select("shingle", F.struct("key", "size", "place", "alone").alias(side), F.col("group").alias(f"group_{side}"), "main")
             for side in "ab")
     shared = (a.where("group_a != main").drop("main").join(b, "shingle")
               .where("group_a != group_b AND (group_b = main OR a.key < b.key)")
-              .where(f"100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)"))
+              .where(f"100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)").where(_leaves_room(percent)))
     pairs = _pairs(shared).where(_may_be_linked(percent)).select("key_a", "key_b")
     return connected_components(pairs.union(groups).toDF("a", "b"), folder)
 

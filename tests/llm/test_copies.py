@@ -145,6 +145,29 @@ def test_texts_that_only_share_passages_are_not_searched_together(spark, monkeyp
     assert searched == [0] and all(r.doc_id == r.component_id for r in found)
 
 
+def test_copies_of_one_text_are_not_paired_with_each_other(spark, monkeypatch):
+    """Made-up copies of one text with a few words changed in each. Many are linked only through the original."""
+    draw = random.Random(5)
+    words = [f"w{i}" for i in range(150)]
+    texts = [" ".join(words)]
+    for n in range(300):
+        copy = list(words)
+        for place in draw.sample(range(150), draw.choice([1, 2, 3, 4])):
+            copy[place] = f"x{n}y{place}"
+        texts.append(" ".join(copy))
+    draw.shuffle(texts)
+    paired, pairs = [], ngram_join._pairs
+
+    def counted(rows):
+        paired.append(rows.count())
+        return pairs(rows)
+    monkeypatch.setattr(ngram_join, "_pairs", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted(map(tuple, ngram_join.ngram_groups(docs).collect()), key=str)
+    assert found == expected_groups(list(enumerate(texts)))
+    assert paired[0] < 10 * len(texts)
+
+
 def test_dropping_near_copies(spark):
     docs = odd_documents(spark)
     kept = ngram_join.drop_near_duplicates(docs)
