@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from basketworks.functions.columns import (
     DIGITS, day_gap, digits_to_int, is_digits, is_int32, strip_white_space,
 )
+from basketworks.session import use_small_partitions
 
 ORDER_COLUMNS = ["order_id", "user_id", "eval_set", "order_number", "order_dow",
                  "order_hour_of_day", "days_since_prior_order", "placed_at"]
@@ -81,6 +82,7 @@ def join_order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     Orders without lines and orphan lines drop out; repeated rows are not merged, so an order
     sent twice doubles its lines. NULL ids never match.
     """
+    use_small_partitions(orders.sparkSession)
     return orders.join(lines, "order_id", "inner")
 
 
