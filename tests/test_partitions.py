@@ -5,15 +5,21 @@ from __future__ import annotations
 import pytest
 
 from basketworks.plans import orders
-from tests.conftest import sf_dir
 
 SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
-@pytest.mark.parametrize("job", [orders.user_product_stats])
+def tables(spark):
+    """One order with one line."""
+    order = "'1' order_id, '2' user_id, 'prior' eval_set, '1' order_number, '8' order_hour_of_day, '' days_since_prior_order"
+    line = "'1' order_id, '3' product_id, '1' add_to_cart_order, '0' reordered"
+    return {"baskets": spark.sql(f"SELECT {order}"), "basket_lines": spark.sql(f"SELECT {line}")}
+
+
+@pytest.mark.parametrize("job", [orders.user_product_stats, orders.product_buyer_counts])
 def test_order_lines_are_joined_in_small_partitions(spark, job):
     fresh, named = spark.newSession(), spark.newSession()
     named.conf.set(SIZE, "32m")
     for session in (fresh, named):
-        job(session, sf_dir("sf0.001"))
+        job(session, tables(session))
     assert (fresh.conf.get(SIZE), named.conf.get(SIZE)) == ("16m", "32m")
