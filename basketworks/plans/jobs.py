@@ -57,7 +57,7 @@ def feature_transform_job(spark: SparkSession, data_dir: str, table: str = "user
 def _raw_join(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     baskets, lines = raw_tables(spark, data_dir)
     lines = cleaning.with_reorder_flag(lines)
-    return baskets, lines, baskets.join(lines, "order_id", "inner")
+    return baskets, lines, cleaning.join_order_lines(baskets, lines)
 
 
 def unfiltered_feature_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
