@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketworks.plans import jobs, orders
+from basketworks.plans import jobs, orders, prediction
 
 SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
@@ -16,7 +16,8 @@ def tables(spark):
     return {"baskets": spark.sql(f"SELECT {order}"), "basket_lines": spark.sql(f"SELECT {line}")}
 
 
-@pytest.mark.parametrize("job", [orders.user_product_stats, orders.product_buyer_counts, jobs.last_order_check_job])
+@pytest.mark.parametrize("job", [orders.user_product_stats, orders.product_buyer_counts, jobs.last_order_check_job,
+    lambda spark, source: prediction.candidate_features(*orders.raw_tables(spark, source))])
 def test_order_lines_are_joined_in_small_partitions(spark, job):
     fresh, named = spark.newSession(), spark.newSession()
     named.conf.set(SIZE, "32m")
