@@ -17,7 +17,8 @@ def tables(spark):
 
 
 @pytest.mark.parametrize("job", [orders.user_product_stats, orders.product_buyer_counts, jobs.last_order_check_job,
-    lambda spark, source: prediction.candidate_features(*orders.raw_tables(spark, source))])
+    lambda spark, source: prediction.candidate_features(*orders.raw_tables(spark, source)),
+    lambda spark, source: prediction.candidate_features(*orders.raw_tables(spark, source), prediction.target_orders)])
 def test_order_lines_are_joined_in_small_partitions(spark, job):
     fresh, named = spark.newSession(), spark.newSession()
     named.conf.set(SIZE, "32m")
