@@ -8,9 +8,9 @@ join returns the groups that links form:
 2. Documents linked at threshold ``t`` share one of their ``n - ceil(t * n) + 1`` first shingles in
    that order. Only these are shuffled. Sets that have many of them in common with the head of a list are
    grouped; the head is the set with fewest shingles of its own, so edited copies gather around their original.
-   Sets of different groups are then paired where they meet, unless what each has alone rules a link out (see
-   ``_leaves_room``), and a pair joins its groups if sizes, positions and number of the shared shingles leave room
-   for a link (see ``_may_be_linked``). So no linked pair is left out, and texts that merely share a passage stay apart.
+   Sets of different groups are then paired where they may meet first, unless what follows in each leaves too little to
+   share (see ``_leaves_room``), and a pair joins its groups if sizes, positions and number of the shared shingles leave
+   room for a link (see ``_may_be_linked``). So no linked pair is left out, and texts that merely share a passage stay apart.
 3. Candidates that hang together are searched in one task. For each set, the inverted lists of its
    shingles are split as in DivideSkip: the short ones are merged to find sets that occur often enough,
    and for those the shingles of the long ones are looked up by binary search. Sets already in one group are not compared
@@ -146,10 +146,13 @@ def needed(size: int, percent: int) -> int:
 
 def _first_shingles(batches: Iterator[pa.RecordBatch], width: int, percent: int, common: np.ndarray,
                     counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """First shingles of each set, and as ``end`` the rank of the last of them in the order that all sets share."""
     shingler = Shingler(width)
     seen: set[bytes] = set()
+    rank = np.empty(len(common), np.int64)
+    rank[np.lexsort((common, counts))] = np.arange(len(common)) + 2 ** 62
     for batch in batches:
-        keys, sizes, lists = [], [], []
+        keys, sizes, ends, lists = [], [], [], []
         for text in batch.column(0):
             shingles = shingler.of(text.as_py())
             name = set_id(shingles)
@@ -162,15 +165,18 @@ def _first_shingles(batches: Iterator[pa.RecordBatch], width: int, percent: int,
             often = np.flatnonzero(common[place] == shingles)
             rare = np.delete(shingles, often)[:first]
             if len(rare) < first:
-                by_count = often[np.lexsort((shingles[often], counts[place[often]]))]
-                rare = np.concatenate([rare, shingles[by_count[:first - len(rare)]]])
+                by_count = often[np.argsort(rank[place[often]])][:first - len(rare)]
+                rare = np.concatenate([rare, shingles[by_count]])
+                ends.append(int(rank[place[by_count[-1]]]))
+            else:
+                ends.append(int(rare[-1]) >> 2)
             keys.append(name)
             sizes.append(len(shingles))
             lists.append(rare.view(np.int64))
         if keys:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.binary()), pa.array(sizes, pa.int32()), pa.array(lists, pa.list_(pa.int64()))],
-                ["set_id", "size", "shingles"])
+                [pa.array(keys, pa.binary()), pa.array(sizes, pa.int32()), pa.array(ends, pa.int64()),
+                 pa.array(lists, pa.list_(pa.int64()))], ["set_id", "size", "end", "shingles"])
 
 
 def linked_sets(sets: list[np.ndarray], percent: int, known: np.ndarray | None = None,
@@ -231,14 +237,16 @@ def _least_shared(percent: int, size_a: str, size_b: str) -> Column:
 
 
 def _leaves_room(percent: int) -> Column:
-    """Whether sets ``a`` and ``b`` can be linked, from the places of one first shingle that they share.
+    """Whether sets ``a`` and ``b`` can be linked if the shingle that they are joined on is the first one they share.
 
-    ``alone`` counts the shingles before it that no other set has among its first ones. All sets have their shingles in
-    the same order, so the other set does not have them at all.
+    Then neither has more to share than this shingle and those after it, ``rest``. ``known`` leaves out first shingles that no
+    other group has. The other set could only have them behind its own first ones, so ``known`` counts for the set whose
+    first shingles end earlier.
     """
-    before = F.least(F.col("a.place") - F.col("a.alone"), F.col("b.place") - F.col("b.alone"))
-    after = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    return before + after >= _least_shared(percent, "a.size", "b.size")
+    least = _least_shared(percent, "a.size", "b.size")
+    in_a = F.when(F.col("a.end") <= F.col("b.end"), F.col("a.known")).otherwise(F.col("a.rest"))
+    in_b = F.when(F.col("b.end") <= F.col("a.end"), F.col("b.known")).otherwise(F.col("b.rest"))
+    return (in_a >= least) & (in_b >= least)
 
 
 def _may_be_linked(percent: int) -> Column:
@@ -256,14 +264,27 @@ def _may_be_linked(percent: int) -> Column:
 
 
 def _pairs(rows: DataFrame) -> DataFrame:
-    """Pairs of sets with what ``_may_be_linked`` reads, from a row for each shingle that they share: structs ``a`` and
-    ``b`` of ``key, size, place``, in any order."""
-    low, high = F.least("a", "b"), F.greatest("a", "b")
-    return (rows.select(low.alias("a"), high.alias("b")).groupBy(F.col("a.key").alias("key_a"), F.col("b.key").alias("key_b"))
-            .agg(F.count(F.lit(1)).alias("n"),
-                 *[F.first(f"{side}.size").alias(f"size_{side}") for side in "ab"],
-                 *[F.min(f"{side}.place").alias(f"first_{side}") for side in "ab"],
-                 *[F.max(f"{side}.place").alias(f"last_{side}") for side in "ab"]))
+    """Distinct pairs ``key_a, key_b`` of the sets in structs ``a`` and ``b``, which may come in any order."""
+    return rows.select(F.least("a.key", "b.key").alias("key_a"), F.greatest("a.key", "b.key").alias("key_b")).distinct()
+
+
+def _with_shared(pairs: DataFrame, listed: DataFrame) -> DataFrame:
+    """``pairs`` with what ``_may_be_linked`` reads, from the first shingles of each set in ``listed``."""
+    keys = pairs.select(F.explode(F.array("key_a", "key_b")).alias("key")).distinct()
+    sets = listed.join(keys, "key").groupBy("key").agg(
+        F.first("size").alias("size"), F.sort_array(F.collect_list(F.struct("place", "shingle"))).alias("first"))
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("key").alias(f"key_{side}"), F.col("size").alias(f"size_{side}"),
+                                       F.col("first").alias(f"list_{side}")), f"key_{side}")
+    # Shared shingles are in the order of both sets.
+    pairs = pairs.withColumn("shared", F.array_intersect("list_a.shingle", "list_b.shingle")).where(F.size("shared") > 0)
+
+    def place(side: str, at: int) -> Column:
+        index = F.array_position(f"list_{side}.shingle", F.element_at("shared", at)).cast("int")
+        return F.element_at(f"list_{side}.place", index)
+    return pairs.select("key_a", "key_b", "size_a", "size_b", F.size("shared").alias("n"),
+                        *[place(side, 1).alias(f"first_{side}") for side in "ab"],
+                        *[place(side, -1).alias(f"last_{side}") for side in "ab"])
 
 
 def _candidate_groups(source: DataFrame, scan: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
@@ -279,8 +300,8 @@ def _candidate_groups(source: DataFrame, scan: DataFrame, width: int, percent: i
     common = np.append(common[sort], np.uint64(2 ** 64 - 1))
     counts = np.append(often.n.to_numpy(np.int64)[sort], 0)
     lists = (source.select("text").mapInArrow(lambda b: _first_shingles(b, width, percent, common, counts),
-                                              "set_id binary, size int, shingles array<long>")
-             .select(F.xxhash64("set_id").alias("key"), "size", F.posexplode("shingles").alias("place", "shingle"))
+                                              "set_id binary, size int, end long, shingles array<long>")
+             .select(F.xxhash64("set_id").alias("key"), "size", "end", F.posexplode("shingles").alias("place", "shingle"))
              .withColumn("place", F.col("place") + 1))
     # The list of a shingle that very many sets have is looked at in parts. A set in it is taken to meet others.
     hot = often.shingle[often.n * HOT_PARTS > often.n.sum()].tolist()
@@ -294,8 +315,7 @@ def _candidate_groups(source: DataFrame, scan: DataFrame, width: int, percent: i
     first = F.floor((100 - percent) * F.col("size") / F.lit(100)) + 1
     of_set = Window.partitionBy("key")
     met = saved(marked.withColumn("other", other & ~again).where("other").select(
-        "shingle", "key", "size", "place", (F.col("place") - F.row_number().over(of_set.orderBy("place"))).alias("alone"),
-        (first - F.count(F.lit(1)).over(of_set)).alias("own")), f"{folder}/met")
+        "shingle", "key", "size", "end", "place", (first - F.count(F.lit(1)).over(of_set)).alias("own")), f"{folder}/met")
     # Every set of a list is tied to a head of about its size, so a list has fewer edges than sets. A head is tied to that of
     # the next smaller sizes, as a group of copies may have both.
     scale = F.floor(F.log2("size")).alias("scale")
@@ -313,13 +333,17 @@ def _candidate_groups(source: DataFrame, scan: DataFrame, width: int, percent: i
                    .withColumn("group", F.coalesce("component", "key")).drop("component", "own"), f"{folder}/placed")
     mixed = (placed.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle")
              .agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1"))
-    listed = saved(placed.join(mixed.drop("groups"), "shingle"), f"{folder}/mixed")
-    a, b = (listed.select("shingle", F.struct("key", "size", "place", "alone").alias(side), F.col("group").alias(f"group_{side}"), "main")
+    # Later first shingles that other groups have, too, and all behind the first ones.
+    known = F.count(F.lit(1)).over(of_set) - F.row_number().over(of_set.orderBy("place")) + 1 + F.col("size") - first
+    listed = saved(placed.join(mixed.drop("groups"), "shingle").withColumn("known", known)
+                   .withColumn("rest", F.col("size") - F.col("place") + 1), f"{folder}/mixed")
+    a, b = (listed.select("shingle", F.struct("key", "size", "end", "known", "rest").alias(side), F.col("group").alias(f"group_{side}"), "main")
             for side in "ab")
     shared = (a.where("group_a != main").drop("main").join(b, "shingle")
               .where("group_a != group_b AND (group_b = main OR a.key < b.key)")
               .where(f"100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)").where(_leaves_room(percent)))
-    pairs = _pairs(shared).where(_may_be_linked(percent)).select("key_a", "key_b")
+    met_first = saved(_pairs(shared), f"{folder}/pairs")
+    pairs = _with_shared(met_first, listed).where(_may_be_linked(percent)).select("key_a", "key_b")
     return connected_components(pairs.union(groups).toDF("a", "b"), folder)
 
 

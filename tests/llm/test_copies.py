@@ -168,6 +168,31 @@ def test_copies_of_one_text_are_not_paired_with_each_other(spark, monkeypatch):
     assert paired[0] < 10 * len(texts)
 
 
+def test_texts_just_below_a_link_are_not_paired_with_all_copies(spark, monkeypatch):
+    """Made-up copies of one text with one word changed, and twins with so many changed that they are linked only to each other."""
+    draw = random.Random(6)
+    words = [f"w{i}" for i in range(150)]
+    texts = [" ".join(words)]
+    for n in range(240):
+        copy = list(words)
+        if n < 60:
+            for place in range(10, 60, 10):
+                copy[place] = f"y{n // 2}y{place}"
+        copy[draw.randrange(70, 140)] = f"x{n}"
+        texts.append(" ".join(copy))
+    draw.shuffle(texts)
+    paired, pairs = [], ngram_join._pairs
+
+    def counted(rows):
+        paired.append(rows.count())
+        return pairs(rows)
+    monkeypatch.setattr(ngram_join, "_pairs", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted(map(tuple, ngram_join.ngram_groups(docs).collect()), key=str)
+    assert found == expected_groups(list(enumerate(texts)))
+    assert paired[0] < len(texts)
+
+
 def test_dropping_near_copies(spark):
     docs = odd_documents(spark)
     kept = ngram_join.drop_near_duplicates(docs)
