@@ -303,6 +303,9 @@ def _candidate_groups(source: DataFrame, scan: DataFrame, width: int, percent: i
                                               "set_id binary, size int, end long, shingles array<long>")
              .select(F.xxhash64("set_id").alias("key"), "size", "end", F.posexplode("shingles").alias("place", "shingle"))
              .withColumn("place", F.col("place") + 1))
+    # Most rows are dropped once they are shuffled, so only the last one of a set carries its end.
+    first = F.floor((100 - percent) * F.col("size") / F.lit(100)) + 1
+    lists = lists.withColumn("end", F.when(F.col("place") == first, F.col("end")))
     # The list of a shingle that very many sets have is looked at in parts. A set in it is taken to meet others.
     hot = often.shingle[often.n * HOT_PARTS > often.n.sum()].tolist()
     heavy = source.sparkSession.createDataFrame([(h,) for h in hot], "shingle long").withColumn("hot", F.lit(True))
@@ -312,10 +315,10 @@ def _candidate_groups(source: DataFrame, scan: DataFrame, width: int, percent: i
     # Several tasks may have sent the same set.
     again = F.coalesce(F.lag("key").over(by_key) == F.col("key"), F.lit(False))
     other = F.coalesce("hot", F.first("key").over(whole) != F.last("key").over(whole))
-    first = F.floor((100 - percent) * F.col("size") / F.lit(100)) + 1
     of_set = Window.partitionBy("key")
-    met = saved(marked.withColumn("other", other & ~again).where("other").select(
-        "shingle", "key", "size", "end", "place", (first - F.count(F.lit(1)).over(of_set)).alias("own")), f"{folder}/met")
+    met = saved(marked.withColumns({"other": other, "again": again}).where(~F.col("again") & (F.col("other") | F.col("end").isNotNull())).select(
+        "shingle", "key", "size", "place", "other", F.max("end").over(of_set).alias("end"),
+        (first - F.count_if("other").over(of_set)).alias("own")).where("other").drop("other"), f"{folder}/met")
     # Every set of a list is tied to a head of about its size, so a list has fewer edges than sets. A head is tied to that of
     # the next smaller sizes, as a group of copies may have both.
     scale = F.floor(F.log2("size")).alias("scale")
