feature_transform_job: shuffle order lines once before grouping them by pair

Symptom: the pair features hold large sorts in memory while they read the joined lines, which spill once a task's share of memory is smaller.
Evidence: over ten times sf0.1 the first aggregate sorted 6.84 million lines to save 1% of them, with 403 MB in its largest task, and 707 MB went through two shuffles.
Fix: lines are dealt by user and product as they are, so one shuffle serves the distinct orders, the means and the last order, and only small partitions are sorted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2005 -> 1718 s, shuffle 11.39 -> 6.76 GB, spill 0.09 -> 0.00 GB, read 1.72 -> 1.72 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 940 -> 369 MB; at 6 GB of input CPU 8841 -> 7519 s, shuffle 67.44 -> 40.75 GB, spill 2.85 -> 0.00 GB, read 10.39 -> 10.39 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 1107 -> 403 MB; with hot keys, at 1 GB of input CPU 1794 -> 1563 s, shuffle 8.25 -> 5.45 GB, spill 0.46 -> 0.32 GB, read 1.68 -> 1.68 GB, longest task 49 -> 31 s, peak JVM execution memory of a task 974 -> 1040 MB.

@@ -122,8 +122,12 @@ def user_product_last_order(joined: DataFrame) -> DataFrame:
 
 
 def user_product_cross_features(joined: DataFrame) -> DataFrame:
-    """Pair statistics and last order side by side, in one aggregation over the joined lines."""
-    return (joined.groupBy(*PAIR_KEY).agg(*_pair_stat_aggs(), _last_order_struct())
+    """Pair statistics and last order side by side, in one aggregation over the joined lines.
+
+    Few lines share both pair and order, so combining them before the shuffle would sort every line and save none. The
+    lines are dealt by pair as they are, and each task sorts only its own small share.
+    """
+    return (joined.repartition(*PAIR_KEY).groupBy(*PAIR_KEY).agg(*_pair_stat_aggs(), _last_order_struct())
             .select(*PAIR_KEY, "orders_cnt", "avg_pos_in_cart",
                     F.col("_lines").cast("float").alias("prod_size"),
                     F.col("_last.n").alias("max_ord_num"),

@@ -92,3 +92,16 @@ def test_cross_features_add_one_aggregation(spark):
     base = plan_text(joined).count("Exchange")
     cross = plan_text(features.user_product_cross_features(joined))
     assert cross.count("Exchange") - base <= 2
+
+
+def test_cross_features_shuffle_lines_once_and_sort_them_after_it(spark):
+    rows = [("9", "a", 2, "8", "1", 1), ("10", "a", 2, "9", "1", 3), ("10", "a", 2, "9", "1", 3), ("7", "a", 1, "5", "01", None),
+            ("x", None, None, None, "1", None)]
+    joined = spark.createDataFrame(rows, "order_id string, user_id string, order_number int, order_hour_of_day string, "
+                                         "product_id string, add_to_cart_order int")
+    cross = features.user_product_cross_features(joined)
+    above, *below = plan_text(cross).split("Exchange hashpartitioning")
+    assert len(below) == 1 and "Aggregate" in above and "Aggregate" not in below[0] and "Sort" not in below[0]
+    assert spark_rows(cross) == spark_rows(spark.createDataFrame(
+        [("a", "1", 2, 7 / 3, 3.0, 2, "10", "9"), ("a", "01", 1, None, 1.0, 1, "7", "5"), (None, "1", 1, None, 1.0, None, "x", None)],
+        cross.schema))
