@@ -246,16 +246,16 @@ def user_feature_table(orders: DataFrame, lines: DataFrame, joined: DataFrame) -
 def pair_feature_matrix(orders: DataFrame, lines: DataFrame, joined: DataFrame) -> DataFrame:
     """One wide row per pair with pair, user and product features, as a model consumes them.
 
-    Product features cover every valid line of the product (orphans included); adaptive execution
-    broadcasts them when their measured size is small and keeps the shuffle join otherwise. They join
-    first, while the pairs are narrow. The share then comes from a window, which leaves the pairs
-    partitioned by user, so the user features join without another shuffle of the pairs.
+    Product features cover every valid line of the product (orphans included). They join first, while
+    the pairs are narrow. A task looks pairs up in its part of the products, one row each, so the many
+    pairs of a popular product are not sorted. The share then comes from a window, which leaves the
+    pairs partitioned by user, so the user features join without another shuffle of the pairs.
     """
     cross = user_product_cross_features(joined)
     users = (user_order_features(orders)
              .join(user_avg_basket_size(orders, lines), "user_id", "left"))
     products = product_reorder_features(lines).select("product_id", "prod_cnt", "prod_rod_rate")
-    wide = with_user_share(cross.join(products, "product_id", "inner")).join(users, "user_id", "inner")
+    wide = with_user_share(cross.join(products.hint("shuffle_hash"), "product_id", "inner")).join(users, "user_id", "inner")
     return wide.select(*PAIR_KEY, "orders_cnt", "avg_pos_in_cart", "prod_size", "max_ord_num",
                        "last_order_id", "last_order_hour", "prod_rate", "u_avg_day_gap",
                        "u_ord_cnt", "u_avg_ord_prods", "prod_cnt", "prod_rod_rate")

@@ -115,7 +115,7 @@ def test_matrix_joins_products_before_user_features(spark):
     o = [("1", "a", "prior", "1", "0", "8", ""), *[("2", "a", "prior", "2", "0", "9", "7.0")] * 2, ("3", None, "prior", "1", "0", "9", "")]
     li = [("1", "5", "1", "0"), ("2", "5", "3", "1"), ("2", "6", "1", None), ("3", "5", "1", "0"), ("9", "6", "2", "1")]
     matrix = features.pair_feature_matrix(*joined_of(session, o, li))
-    assert re.findall(r"SortMergeJoin \[(\w+)#", plan_text(matrix))[:2] == ["user_id", "product_id"]
+    assert re.findall(r"(\w+)Join \[(\w+)#", plan_text(matrix))[:2] == [("SortMerge", "user_id"), ("ShuffledHash", "product_id")]
     user = (14 / 3, 3, 5 / 3)
     assert spark_rows(matrix) == spark_rows(session.createDataFrame(
         [("a", "5", 2, 7 / 3, 3.0, 2, "2", "9", 0.6, *user, 3, 1 / 3), ("a", "6", 1, 1.0, 2.0, 2, "2", "9", 0.4, *user, 2, 1.0)],
